@@ -8,9 +8,14 @@ folder the session names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import customers, flatten, sales, staging
+from tillroll.operators import audits, customers, dashboard, documents, flatten, quality, sales, staging
+from tillroll.plans import ingest, marts, refresh
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
+from tillroll.session import new_run_folder
+from tillroll.sources import exports, facts, landing
+from tillroll.streaming import aggregates
 from tillroll.tables import load_table
 
 
@@ -172,3 +177,202 @@ def ingest_summary(spark, folder):
 
 def numeric_coercion_failures(spark, folder):
     return flatten.numeric_coercion_failures(_docs(spark, folder))
+
+
+def untimed_order_quarantine(spark, folder):
+    """Quarantines untimed documents whole into a table, then reports them from it."""
+    target = new_run_folder(spark, "quarantine")
+    flatten.untimed_documents(_docs(spark, folder)).write.parquet(target)
+    return spark.read.parquet(target).select(
+        "order_id", "source_file", F.col("order_timestamp").alias("raw_timestamp"), "reason"
+    )
+
+
+# Quality and audits
+def check_not_null(spark, folder):
+    return quality.check_not_null({"fact_orders": _orders(spark, folder), "fact_order_items": _items(spark, folder)})
+
+
+def check_unique(spark, folder):
+    return quality.check_unique(_orders(spark, folder))
+
+
+def quality_report(spark, folder):
+    return marts.quality_report_on_facts(_orders(spark, folder), _items(spark, folder))
+
+
+def monthly_duplicate_profile(spark, folder):
+    return audits.monthly_duplicate_profile(_orders(spark, folder))
+
+
+def orders_without_items(spark, folder):
+    return audits.orders_without_items(_orders(spark, folder), _items(spark, folder))
+
+
+def partition_row_counts(spark, folder):
+    return audits.partition_row_counts(_orders(spark, folder), _items(spark, folder))
+
+
+def reconcile_order_totals(spark, folder):
+    return audits.reconcile_order_totals(_orders(spark, folder), _items(spark, folder))
+
+
+def late_arrival_report(spark, folder):
+    return audits.late_arrival_report(_docs(spark, folder))
+
+
+def category_variants(spark, folder):
+    return audits.category_variants(_items(spark, folder))
+
+
+def monthly_kpi_summary(spark, folder):
+    return dashboard.monthly_kpi_summary(_orders(spark, folder))
+
+
+# Documents and lookups
+def nest_orders(spark, folder):
+    return documents.nest_orders(_orders(spark, folder), _items(spark, folder))
+
+
+def lookup_orders(spark, folder):
+    return documents.lookup_orders(_orders(spark, folder), load_table(spark, folder, "order_lookups"))
+
+
+def union_batches(spark, folder):
+    return documents.union_batches(_orders(spark, folder), _docs(spark, folder))
+
+
+def dedupe_fact_orders(spark, folder):
+    return documents.dedupe_fact_orders(_orders(spark, folder))
+
+
+# Landing files
+def _files(spark, folder):
+    return load_table(spark, folder, "order_files").select("file_path", "body")
+
+
+def validate_order_files(spark, folder):
+    return landing.validate_order_files(_files(spark, folder))
+
+
+def read_orders_json(spark, folder):
+    return landing.read_orders_json(_files(spark, folder))
+
+
+def schema_drift_report(spark, folder):
+    documents_ = landing.file_documents(landing.classify_files(_files(spark, folder)))
+    return audits.schema_drift_report(documents_)
+
+
+def ingest_order_files(spark, folder):
+    root = new_run_folder(spark, "ingest")
+    return ingest.ingest_order_files(spark, _files(spark, folder), f"{root}/fact_orders", f"{root}/fact_order_items")
+
+
+def ingest_with_inferred_schema(spark, folder):
+    return ingest.ingest_with_inferred_schema(spark, _files(spark, folder))
+
+
+# Fact folders
+def write_partitioned_facts(spark, folder):
+    return facts.write_partitioned_facts(_orders(spark, folder), new_run_folder(spark, "fact_orders"))
+
+
+def read_facts(spark, folder):
+    target = new_run_folder(spark, "fact_orders")
+    facts.write_partitioned_facts(_orders(spark, folder), target)
+    return facts.read_fact_orders(spark, target, first=(2024, 11), last=(2025, 2))
+
+
+def replace_month_partitions(spark, folder):
+    root = new_run_folder(spark, "replace")
+    orders_path, items_path = f"{root}/fact_orders", f"{root}/fact_order_items"
+    facts.write_partitioned_facts(_orders(spark, folder), orders_path)
+    facts.write_partitioned_facts(_items(spark, folder), items_path)
+    batch = _docs(spark, folder)
+    facts.replace_months(flatten.build_fact_orders(batch, passthrough=("promo_code",)), orders_path)
+    facts.replace_months(flatten.build_fact_order_items(batch), items_path)
+    return facts.read_fact_orders(spark, orders_path)
+
+
+def publish_views(spark, folder):
+    root = new_run_folder(spark, "published")
+    orders_path, items_path = f"{root}/fact_orders", f"{root}/fact_order_items"
+    facts.write_partitioned_facts(_orders(spark, folder), orders_path)
+    facts.write_partitioned_facts(_items(spark, folder), items_path)
+    facts.register_fact_tables(
+        spark, {"fact_orders": (orders_path, FACT_ORDERS), "fact_order_items": (items_path, FACT_ORDER_ITEMS)}
+    )
+    return marts.publish_views(spark, "fact_orders", "fact_order_items")
+
+
+def materialize_marts(spark, folder):
+    return marts.materialize_marts(spark, _orders(spark, folder), _items(spark, folder), new_run_folder(spark, "marts"))
+
+
+def refresh_analytics(spark, folder):
+    root = new_run_folder(spark, "refresh")
+    orders_path, items_path = f"{root}/fact_orders", f"{root}/fact_order_items"
+    facts.write_partitioned_facts(_orders(spark, folder), orders_path)
+    facts.write_partitioned_facts(_items(spark, folder), items_path)
+    return refresh.refresh_analytics(
+        spark, _files(spark, folder), orders_path, items_path, f"{root}/marts", f"{root}/quality_report"
+    )
+
+
+# Exports
+def export_report_csv(spark, folder):
+    orders, items = _orders(spark, folder), _items(spark, folder)
+    reports = {
+        "monthly_revenue": sales.monthly_revenue_report(orders),
+        "revenue_mom": sales.revenue_mom_report(orders),
+        "monthly_active_customers": customers.monthly_active_customers(orders),
+        "top_3_category_revenue_monthly": sales.top_categories_monthly(items),
+        "cohort_retention_first_6_months": customers.cohort_retention_horizon(orders, 6),
+        "monthly_churn": customers.churn_forward(orders),
+    }
+    return exports.export_report_csv(spark, reports, new_run_folder(spark, "reports"))
+
+
+def export_monthly_json(spark, folder):
+    docs = documents.nest_orders(_orders(spark, folder), _items(spark, folder), keep_month=True)
+    return exports.export_monthly_json(spark, docs, new_run_folder(spark, "landing"))
+
+
+# Streams over appended fact rows
+def _order_stream(spark, folder):
+    return aggregates.fact_stream(spark, folder, FACT_ORDERS, file_glob="fact_orders.parquet")
+
+
+def _item_stream(spark, folder):
+    return aggregates.fact_stream(spark, folder, FACT_ORDER_ITEMS, file_glob="fact_order_items.parquet")
+
+
+def stream_monthly_revenue(spark, folder):
+    root = new_run_folder(spark, "stream-revenue")
+    aggregates.start_monthly_revenue(_order_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return aggregates.read_monthly_revenue(spark, f"{root}/out")
+
+
+def stream_active_customers(spark, folder):
+    root = new_run_folder(spark, "stream-active")
+    aggregates.start_active_customers(_order_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return aggregates.read_active_customers(spark, f"{root}/out")
+
+
+def stream_category_sales(spark, folder):
+    root = new_run_folder(spark, "stream-categories")
+    aggregates.start_category_sales(_item_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return aggregates.read_category_sales(spark, f"{root}/out")
+
+
+def stream_dedup_orders(spark, folder):
+    root = new_run_folder(spark, "stream-dedup")
+    aggregates.start_dedup_orders(_order_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(FACT_ORDERS).parquet(f"{root}/out")
+
+
+def stream_quality_counts(spark, folder):
+    root = new_run_folder(spark, "stream-nulls")
+    aggregates.start_quality_counts(_order_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return aggregates.read_quality_counts(spark, f"{root}/out")

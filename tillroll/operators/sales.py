@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.calendar import month_start, yyyymm
 from tillroll.functions.formatting import comma_whole_number, millions_label
-from tillroll.functions.numbers import exact_money_mean, exact_money_sum, money
+from tillroll.functions.numbers import exact_money_sum, money
 
 MONTH = ("order_year", "order_month")
 # Wide enough for exact sums of cents and a 12-digit exact mean.
@@ -51,25 +51,31 @@ def monthly_revenue_report(fact_orders: DataFrame) -> DataFrame:
     ).orderBy(*MONTH)
 
 
-def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
-    """Monthly revenue mart: distinct orders, revenue, unrounded AOV, millions."""
-    monthly = fact_orders.groupBy(*MONTH).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        exact_money_sum("order_total").alias("revenue_exact"),
-        exact_money_mean("order_total").alias("avg_order_value"),
-    )
-    return monthly.select(
+def monthly_revenue_columns(parts: DataFrame) -> DataFrame:
+    """The monthly revenue mart from per-month parts: ``total_orders``,
+    ``revenue_exact`` and ``priced_orders`` (non-NULL totals)."""
+    return parts.select(
         F.col("order_year").cast("int").alias("order_year"),
         F.col("order_month").cast("int").alias("order_month"),
         yyyymm(*MONTH).alias("order_yyyymm"),
         month_start(*MONTH).alias("order_month_start"),
         "total_orders",
         F.col("revenue_exact").cast("double").alias("revenue"),
-        "avg_order_value",
+        F.try_divide(F.col("revenue_exact").cast("double"), F.col("priced_orders").cast("double")).alias("avg_order_value"),
         F.round(F.col("revenue_exact").cast(EXACT) / F.lit(1_000_000), 2).cast("double").alias("revenue_millions"),
     ).orderBy("order_yyyymm")
 
 
+def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
+    """Monthly revenue mart: distinct orders, revenue, unrounded AOV, millions."""
+    parts = fact_orders.groupBy(*MONTH).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        exact_money_sum("order_total").alias("revenue_exact"),
+        F.count("order_total").alias("priced_orders"),
+    )
+    return monthly_revenue_columns(parts)
+
+
 def _previous_month_measures(monthly: DataFrame, revenue: Column) -> DataFrame:
     """Adds previous-present-month revenue and the running total.
 
@@ -122,13 +128,26 @@ def revenue_mom(monthly: DataFrame) -> DataFrame:
     ).orderBy("order_yyyymm")
 
 
-def category_totals(fact_items: DataFrame) -> DataFrame:
-    """Per month and exact category text: exact revenue, units, mean price."""
-    return fact_items.groupBy(*MONTH, "category").agg(
+def category_parts() -> list[Column]:
+    """Mergeable per-category measures: exact revenue, units, and the sum and
+    count of non-NULL unit prices (their ratio is the unweighted mean)."""
+    return [
         exact_money_sum("line_total").alias("revenue_exact"),
         F.sum("quantity").alias("units"),
-        exact_money_mean("unit_price").alias("avg_unit_price"),
-    )
+        exact_money_sum("unit_price").alias("price_sum"),
+        F.count("unit_price").alias("priced_rows"),
+    ]
+
+
+def category_sales_columns(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        F.col("order_month").cast("int").alias("order_month"),
+        "category",
+        F.col("revenue_exact").cast("double").alias("category_revenue"),
+        F.col("units").cast("double").alias("units_sold"),
+        F.try_divide(F.col("price_sum").cast("double"), F.col("priced_rows").cast("double")).alias("avg_unit_price"),
+    ).orderBy(*MONTH, "category")
 
 
 def category_sales_report(fact_items: DataFrame) -> DataFrame:
@@ -148,14 +167,7 @@ def category_sales_report(fact_items: DataFrame) -> DataFrame:
 
 def category_sales_monthly(fact_items: DataFrame) -> DataFrame:
     """Category mart: revenue, units and the unweighted mean unit price."""
-    return category_totals(fact_items).select(
-        F.col("order_year").cast("int").alias("order_year"),
-        F.col("order_month").cast("int").alias("order_month"),
-        "category",
-        F.col("revenue_exact").cast("double").alias("category_revenue"),
-        F.col("units").cast("double").alias("units_sold"),
-        "avg_unit_price",
-    ).orderBy(*MONTH, "category")
+    return category_sales_columns(fact_items.groupBy(*MONTH, "category").agg(*category_parts()))
 
 
 def top_categories_monthly(fact_items: DataFrame, k: int = 3) -> DataFrame:
