@@ -241,3 +241,137 @@ def untimed_order_quarantine(docs: DataFrame) -> DataFrame:
     return untimed_documents(docs).select(
         "order_id", "source_file", F.col("order_timestamp").alias("raw_timestamp"), "reason"
     )
+
+
+# Reference SQL (DuckDB) stating the same rules, used to test the operators.
+_TS_PATTERN = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+)
+_TS_CANDIDATE = f"""(CASE
+  WHEN regexp_full_match(order_timestamp, '[0-9]+') THEN
+    CASE WHEN try_cast(order_timestamp AS BIGINT) IS NULL THEN NULL
+         WHEN order_timestamp::BIGINT < 1000000000000000
+           THEN CASE WHEN order_timestamp::BIGINT <= 9223372036854
+                     THEN make_timestamp(order_timestamp::BIGINT * 1000)::TIMESTAMPTZ END
+         ELSE make_timestamp(order_timestamp::BIGINT // 1000)::TIMESTAMPTZ END
+  WHEN regexp_full_match(order_timestamp, '{_TS_PATTERN}') THEN
+    try_strptime(
+      regexp_extract(order_timestamp, '{_TS_PATTERN}', 1) || ' ' ||
+      coalesce(nullif(regexp_extract(order_timestamp, '{_TS_PATTERN}', 2), ''), '00:00:00') || '.' ||
+      rpad(left(regexp_extract(order_timestamp, '{_TS_PATTERN}', 3), 6), 6, '0') ||
+      CASE WHEN regexp_extract(order_timestamp, '{_TS_PATTERN}', 4) IN ('', 'Z') THEN '+00:00'
+           ELSE regexp_extract(order_timestamp, '{_TS_PATTERN}', 4) END,
+      '%Y-%m-%d %H:%M:%S.%f%z')
+END)"""
+TIMESTAMP_SQL = f"(CASE WHEN epoch_us({_TS_CANDIDATE}) <= 9223372036854775 THEN {_TS_CANDIDATE} END)"
+
+
+def _decimal_sql(expr: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        f"THEN try_cast({expr} AS DOUBLE) END)"
+    )
+
+
+def _whole_sql(expr: str) -> str:
+    d = _decimal_sql(expr)
+    return f"(CASE WHEN {d} = floor({d}) THEN try_cast({d} AS BIGINT) END)"
+
+
+_TIMED = f"(SELECT *, {TIMESTAMP_SQL} AS ts FROM order_docs) t WHERE ts IS NOT NULL"
+_CALENDAR = (
+    "strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS order_date, "
+    "year(ts AT TIME ZONE 'UTC')::INTEGER AS order_year, month(ts AT TIME ZONE 'UTC')::INTEGER AS order_month"
+)
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT order_id, source_file, order_timestamp AS raw_timestamp, {TIMESTAMP_SQL} AS order_timestamp FROM order_docs
+"""
+
+DROP_UNTIMED_ORDERS_SQL = f"SELECT order_id, source_file, ts AS order_timestamp FROM {_TIMED}"
+
+DERIVE_CALENDAR_COLUMNS_SQL = f"SELECT order_id, source_file, ts AS order_timestamp, {_CALENDAR} FROM {_TIMED}"
+
+LIST_PARTITIONS_SQL = f"""
+SELECT DISTINCT year(ts AT TIME ZONE 'UTC')::INTEGER AS order_year, month(ts AT TIME ZONE 'UTC')::INTEGER AS order_month
+FROM {_TIMED}
+"""
+
+FLATTEN_STRUCTS_SQL = """
+SELECT order_id, source_file, customer.customer_id AS customer_customer_id, customer.country AS customer_country,
+       customer.segment AS customer_segment, payment.method AS payment_method, payment.status AS payment_status
+FROM order_docs
+"""
+
+COERCE_NUMERIC_SQL = f"""
+SELECT order_id, source_file, order_total AS order_total_text, {_decimal_sql('order_total')} AS order_total
+FROM order_docs
+"""
+
+EXPLODE_ITEMS_SQL = """
+SELECT order_id, source_file, (i - 1)::INTEGER AS item_index, items[i].product_id AS product_id,
+       items[i].category AS category, items[i].quantity AS quantity, items[i].unit_price AS unit_price
+FROM (SELECT *, generate_subscripts(items, 1) AS i FROM order_docs WHERE len(items) > 0)
+UNION ALL
+SELECT order_id, source_file, NULL, NULL, NULL, NULL, NULL FROM order_docs WHERE items IS NULL OR len(items) = 0
+"""
+
+BUILD_FACT_ORDERS_SQL = f"""
+SELECT order_id, ts AS order_timestamp, sales_channel, {_decimal_sql('order_total')} AS order_total, currency,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS order_date,
+       customer.customer_id AS customer_customer_id, customer.country AS customer_country,
+       customer.segment AS customer_segment, payment.method AS payment_method, payment.status AS payment_status,
+       year(ts AT TIME ZONE 'UTC')::INTEGER AS order_year, month(ts AT TIME ZONE 'UTC')::INTEGER AS order_month,
+       promo_code, notes, source_file
+FROM {_TIMED}
+"""
+
+_ITEM_ROWS = f"""
+  SELECT order_id, ts, items[i] AS it FROM (SELECT *, generate_subscripts(items, 1) AS i FROM {_TIMED} AND len(items) > 0)
+  UNION ALL
+  SELECT order_id, ts, NULL FROM {_TIMED} AND (items IS NULL OR len(items) = 0)
+"""
+
+BUILD_FACT_ORDER_ITEMS_SQL = f"""
+SELECT order_id, ts AS order_timestamp, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS order_date,
+       it.product_id AS product_id, it.category AS category,
+       {_whole_sql('it.quantity')} AS quantity, {_decimal_sql('it.unit_price')} AS unit_price,
+       round({_whole_sql('it.quantity')} * {_decimal_sql('it.unit_price')}, 2) AS line_total,
+       year(ts AT TIME ZONE 'UTC')::INTEGER AS order_year, month(ts AT TIME ZONE 'UTC')::INTEGER AS order_month
+FROM ({_ITEM_ROWS})
+"""
+
+INGEST_SUMMARY_SQL = f"""
+SELECT count(*) AS fact_orders, coalesce(sum(greatest(coalesce(len(items), 0), 1)), 0)::BIGINT AS fact_order_items
+FROM {_TIMED}
+"""
+
+ORDER_TOTALS_FROM_ITEMS_SQL = f"""
+SELECT d.order_id, d.source_file, {_decimal_sql('d.order_total')} AS order_total, s.items_total
+FROM (SELECT row_number() OVER () AS rid, * FROM order_docs) d
+LEFT JOIN (
+  SELECT rid, round(sum(q * p), 2) AS items_total FROM (
+    SELECT rid, {_whole_sql('it.quantity')} AS q, {_decimal_sql('it.unit_price')} AS p
+    FROM (SELECT rid, unnest(items) AS it FROM (SELECT row_number() OVER () AS rid, * FROM order_docs))
+  ) WHERE q IS NOT NULL AND p IS NOT NULL GROUP BY rid
+) s USING (rid)
+"""
+
+NUMERIC_COERCION_FAILURES_SQL = f"""
+SELECT order_id, source_file, 'order_total' AS field, NULL::INTEGER AS item_index, order_total AS raw_value
+FROM order_docs WHERE order_total IS NOT NULL AND {_decimal_sql('order_total')} IS NULL
+UNION ALL
+SELECT order_id, source_file, 'quantity', (i - 1)::INTEGER, items[i].quantity
+FROM (SELECT *, generate_subscripts(items, 1) AS i FROM order_docs WHERE len(items) > 0)
+WHERE items[i].quantity IS NOT NULL AND {_whole_sql('items[i].quantity')} IS NULL
+UNION ALL
+SELECT order_id, source_file, 'unit_price', (i - 1)::INTEGER, items[i].unit_price
+FROM (SELECT *, generate_subscripts(items, 1) AS i FROM order_docs WHERE len(items) > 0)
+WHERE items[i].unit_price IS NOT NULL AND {_decimal_sql('items[i].unit_price')} IS NULL
+"""
+
+UNTIMED_ORDER_QUARANTINE_SQL = f"""
+SELECT order_id, source_file, order_timestamp AS raw_timestamp,
+       CASE WHEN order_timestamp IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM order_docs WHERE {TIMESTAMP_SQL} IS NULL
+"""
