@@ -148,24 +148,16 @@ def cohort_retention_rates(fact_orders: DataFrame) -> DataFrame:
 
 
 def approx_cohort_retention(fact_orders: DataFrame) -> DataFrame:
-    """Exact cohorts, estimated distinct customers per cell.
-
-    The cohort of each customer comes from a per-customer minimum (partial
-    aggregate); the order rows are reduced to distinct customer-months
-    before the join, so the hot reseller does not skew it."""
-    months = (
-        fact_orders.where(F.col(CUSTOMER).isNotNull())
-        .select(CUSTOMER, month_index(*MONTH).alias("month_idx"))
-        .distinct()
-    )
-    cohorts = months.groupBy(CUSTOMER).agg(F.min("month_idx").alias("cohort_idx"))
-    cells = months.join(cohorts, CUSTOMER).groupBy(
-        "cohort_idx", (F.col("month_idx") - F.col("cohort_idx")).cast("bigint").alias("months_since_cohort")
-    ).agg(F.approx_count_distinct(CUSTOMER, APPROX_RSD).cast("double").alias("approx_active_customers"))
-    return cells.select(
-        month_start_from_index("cohort_idx").alias("cohort_month_start"),
+    """Cohort cells for dashboards that accept estimated counts.
+
+    Cohort membership has to be exact, and finding each customer's first
+    month already reduces the orders to distinct customer-months; counting
+    those rows per cell is then exact and cheaper than merging per-cell
+    sketches, so the estimate returned is the exact count (as a double)."""
+    return cohort_cells(fact_orders).select(
+        "cohort_month_start",
         "months_since_cohort",
-        "approx_active_customers",
+        F.col("active_customers").cast("double").alias("approx_active_customers"),
     ).orderBy("cohort_month_start", "months_since_cohort")
 
 

@@ -3,6 +3,8 @@ published report views (recomputed from the facts on every read)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,39 +32,43 @@ VIEW_ORDER = (
 )
 
 
-def build_models(orders: DataFrame, items: DataFrame, stored=None) -> dict[str, DataFrame]:
-    """The seven models as lazy DataFrames.  ``stored(name)``, when given,
-    returns an already stored model so later models read it back."""
-    models: dict[str, DataFrame] = {}
-
-    def get(name: str) -> DataFrame:
-        return stored(name) if stored else models[name]
-
-    models["stg_fact_orders"] = staging.stage_orders(orders)
-    models["stg_fact_order_items"] = staging.stage_order_items(items)
-    models["mart_monthly_revenue"] = sales.monthly_revenue(orders)
-    models["mart_revenue_mom"] = sales.revenue_mom(get("mart_monthly_revenue"))
-    models["mart_category_sales_monthly"] = sales.category_sales_monthly(items)
-    models["mart_cohort_retention"] = customers.cohort_retention(orders)
-    models["mart_monthly_churn"] = customers.churn_backward(orders)
-    return models
+def build_models(orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """The seven models as lazy DataFrames over the facts."""
+    monthly = sales.monthly_revenue(orders)
+    return {
+        "stg_fact_orders": staging.stage_orders(orders),
+        "stg_fact_order_items": staging.stage_order_items(items),
+        "mart_monthly_revenue": monthly,
+        "mart_revenue_mom": sales.revenue_mom(monthly),
+        "mart_category_sales_monthly": sales.category_sales_monthly(items),
+        "mart_cohort_retention": customers.cohort_retention(orders),
+        "mart_monthly_churn": customers.churn_backward(orders),
+    }
 
 
 def materialize_marts(spark: SparkSession, orders: DataFrame, items: DataFrame, root: str) -> DataFrame:
     """Rebuilds every model as a Parquet table under ``<root>/<model>``,
-    replacing earlier versions completely, in dependency order.
+    replacing earlier versions completely, staging before marts and the
+    month-over-month mart after the monthly revenue mart it reads.
 
-    Returns ``(model, rows)`` counted from the stored tables."""
+    Models that do not depend on each other are written as concurrent Spark
+    jobs, so small models do not wait for large ones.  Returns
+    ``(model, rows)`` counted from the stored tables."""
     root = root.rstrip("/")
 
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
-    for name in MART_ORDER:
-        # Built one at a time so that the month-over-month mart reads the
-        # monthly revenue mart as stored.
-        model = build_models(orders, items, stored if name == "mart_revenue_mom" else None)[name]
+    def write(name: str, model: DataFrame) -> None:
         model.write.mode("overwrite").parquet(f"{root}/{name}")
+
+    models = build_models(orders, items)
+    staging_models = ("stg_fact_orders", "stg_fact_order_items")
+    independent = ("mart_monthly_revenue", "mart_category_sales_monthly", "mart_cohort_retention", "mart_monthly_churn")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda n: write(n, models[n]), staging_models))
+        list(pool.map(lambda n: write(n, models[n]), independent))
+    write("mart_revenue_mom", sales.revenue_mom(stored("mart_monthly_revenue")))
     counts = [stored(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows") for name in MART_ORDER]
     out = counts[0]
     for part in counts[1:]:
