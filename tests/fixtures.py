@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillroll.schemas import ORDER_DOC
+from tillroll.schemas import ORDER_DOC_WITH_SOURCE
 
-DOC_SCHEMA = ORDER_DOC.add("source_file", "string")
+DOC_SCHEMA = ORDER_DOC_WITH_SOURCE
 
 
 def doc(order_id, ts, customer=None, country=None, items=(), total=None, source="raw/shop/orders_2025_01_aa.json", **extra):

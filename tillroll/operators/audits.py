@@ -222,3 +222,27 @@ WITH t AS (
 SELECT category, canonical, item_rows FROM t
 QUALIFY count(*) OVER (PARTITION BY canonical) > 1
 """
+
+
+def _late_arrival_sql() -> str:
+    from tillroll.operators.flatten import TIMESTAMP_SQL
+
+    return f"""
+WITH d AS (
+  SELECT regexp_extract(source_file, 'orders_([0-9]{{4}})_([0-9]{{2}})_', 1) AS fy,
+         regexp_extract(source_file, 'orders_([0-9]{{4}})_([0-9]{{2}})_', 2) AS fm,
+         {TIMESTAMP_SQL} AS ts
+  FROM order_docs
+), m AS (
+  SELECT fy::INTEGER * 100 + fm::INTEGER AS file_yyyymm, fy::INTEGER * 12 + fm::INTEGER AS fidx,
+         year(ts AT TIME ZONE 'UTC') * 100 + month(ts AT TIME ZONE 'UTC') AS order_yyyymm,
+         year(ts AT TIME ZONE 'UTC') * 12 + month(ts AT TIME ZONE 'UTC') AS oidx
+  FROM d WHERE ts IS NOT NULL AND fy <> ''
+)
+SELECT file_yyyymm::INTEGER AS file_yyyymm, order_yyyymm::INTEGER AS order_yyyymm,
+       (fidx - oidx)::INTEGER AS months_late, count(*) AS documents
+FROM m WHERE fidx > oidx GROUP BY ALL
+"""
+
+
+LATE_ARRIVAL_REPORT_SQL = _late_arrival_sql()

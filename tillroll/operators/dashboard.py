@@ -32,3 +32,27 @@ def monthly_kpi_summary(fact_orders: DataFrame) -> DataFrame:
         )
         .orderBy("order_yyyymm")
     )
+
+
+MONTHLY_KPI_SUMMARY_SQL = """
+WITH m AS (
+  SELECT order_year * 100 + order_month AS order_yyyymm, order_year * 12 + order_month - 1 AS idx,
+         sum(order_total::DECIMAL(18,2)) AS revenue, count(DISTINCT order_id) AS total_orders,
+         avg(order_total) AS avg_order_value, count(DISTINCT customer_customer_id) AS active_customers
+  FROM fact_orders GROUP BY order_year, order_month
+), g AS (
+  SELECT *, lag(revenue) OVER (ORDER BY order_yyyymm) AS prev FROM m
+), cm AS (
+  SELECT DISTINCT customer_customer_id, order_year * 12 + order_month - 1 AS idx
+  FROM fact_orders WHERE customer_customer_id IS NOT NULL
+), r AS (
+  SELECT a.idx, count(*) AS active, count(b.idx) AS retained
+  FROM cm a LEFT JOIN cm b ON a.customer_customer_id = b.customer_customer_id AND b.idx = a.idx - 1
+  GROUP BY a.idx
+)
+SELECT g.order_yyyymm::INTEGER AS order_yyyymm, g.revenue::DOUBLE AS revenue, g.total_orders, g.avg_order_value,
+       (g.revenue - g.prev)::DOUBLE / nullif(g.prev, 0)::DOUBLE AS revenue_growth_rate,
+       g.active_customers,
+       (r.active - r.retained) / nullif(r.active, 0) AS churn_rate
+FROM g LEFT JOIN r ON r.idx = g.idx
+"""

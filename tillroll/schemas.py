@@ -34,6 +34,9 @@ ORDER_DOC = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
+# An order document together with the path of the file it came from.
+ORDER_DOC_WITH_SOURCE = T.StructType([*ORDER_DOC.fields, T.StructField("source_file", T.StringType())])
+
 # Field names a landing document is expected to carry, per level.
 EXPECTED_ORDER_KEYS = tuple(f.name for f in ORDER_DOC.fields)
 EXPECTED_CUSTOMER_KEYS = tuple(f.name for f in CUSTOMER_TEXT.fields)
@@ -60,6 +63,10 @@ FACT_ORDERS = T.StructType([
 ])
 FACT_ORDER_COLUMNS = tuple(f.name for f in FACT_ORDERS.fields)
 
+# fact_orders as stored by the ingest jobs: the fact columns plus the path of
+# the landing file each order came from.
+FACT_ORDERS_WITH_SOURCE = T.StructType([*FACT_ORDERS.fields, T.StructField("source_file", T.StringType())])
+
 FACT_ORDER_ITEMS = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("order_timestamp", T.TimestampType()),
