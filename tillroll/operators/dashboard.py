@@ -16,15 +16,16 @@ def monthly_kpi_summary(fact_orders: DataFrame) -> DataFrame:
     size of the facts."""
     revenue = sales.monthly_revenue(fact_orders)
     growth = sales.revenue_mom(revenue).select("order_yyyymm", "revenue_growth_rate")
-    active = customers.monthly_active_customers(fact_orders).select("order_yyyymm", "active_customers")
+    # Backward churn counts the same distinct non-NULL customers per month as
+    # the active-customer report, so one customer-month pass serves both.
     churn = customers.churn_backward(fact_orders).select(
         (F.year("order_month_start") * 100 + F.month("order_month_start")).cast("int").alias("order_yyyymm"),
+        "active_customers",
         "churn_rate",
     )
     return (
         revenue.select("order_yyyymm", "revenue", "total_orders", "avg_order_value")
         .join(growth, "order_yyyymm", "left")
-        .join(active, "order_yyyymm", "left")
         .join(churn, "order_yyyymm", "left")
         .select(
             "order_yyyymm", "revenue", "total_orders", "avg_order_value", "revenue_growth_rate",

@@ -10,6 +10,7 @@ from tillroll.operators import quality
 from tillroll.plans.ingest import ingest_order_files
 from tillroll.plans.marts import materialize_marts, stored_models
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
+from tillroll.session import reliable_checkpoint
 from tillroll.sources.facts import register_fact_tables, refresh_fact_tables
 
 
@@ -27,7 +28,8 @@ def refresh_analytics(
     A failing check is reported, never undoes the build."""
     orders_name, items_name = table_names
     register_fact_tables(spark, {orders_name: (orders_path, FACT_ORDERS), items_name: (items_path, FACT_ORDER_ITEMS)})
-    ingest_order_files(spark, files, orders_path, items_path).checkpoint(eager=True)
+    # The per-file report is small; materialising it runs the ingest now.
+    reliable_checkpoint(ingest_order_files(spark, files, orders_path, items_path))
     refresh_fact_tables(spark, table_names)
     materialize_marts(spark, spark.table(orders_name), spark.table(items_name), marts_root)
     report = quality.quality_report(stored_models(spark, marts_root))

@@ -50,3 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder path, unique to this call, under the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialises ``df`` into the shared checkpoint folder and cuts its lineage.
+
+    Used for small intermediate results (per-file or per-month counts) that
+    later steps must see unchanged even after writes to the same folders."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import reliable_checkpoint
 
 CSV_OPTIONS = {
     "header": "true",
@@ -94,7 +96,7 @@ def export_monthly_json(
             F.col("bucket").cast("int"),
             F.col("part").cast("int"),
         ),
-    ).checkpoint(eager=True)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     root = folder.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
@@ -108,6 +110,8 @@ def export_monthly_json(
         written = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
         fs.rename(written[0], hadoop_path(f"{root}/{name[len('file_name='):]}"))
     fs.delete(staging_path, True)
-    return files.groupBy("order_yyyymm").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("docs").cast("bigint").alias("orders")
-    ).orderBy("order_yyyymm")
+    summary = reliable_checkpoint(
+        files.groupBy("order_yyyymm").agg(F.count(F.lit(1)).alias("files"), F.sum("docs").cast("bigint").alias("orders"))
+    )
+    files.unpersist()
+    return summary.orderBy("order_yyyymm")

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tillroll.session import reliable_checkpoint
 from pyspark.sql.types import StructType
 
 from tillroll.functions.calendar import yyyymm
@@ -28,7 +30,7 @@ def partition_counts(df: DataFrame) -> DataFrame:
         F.col("order_month").cast("int").alias("order_month"),
         "rows",
     )
-    return counts.checkpoint(eager=True)
+    return reliable_checkpoint(counts)
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
