@@ -82,3 +82,16 @@ LOOKUP_ORDERS_SQL = """
 SELECT * FROM fact_orders f
 WHERE EXISTS (SELECT 1 FROM order_lookups l WHERE l.order_ref = f.order_id)
 """
+
+
+def _union_batches_sql() -> str:
+    from tillroll.operators.flatten import BUILD_FACT_ORDERS_SQL
+
+    return f"""
+SELECT *, NULL::VARCHAR AS notes, NULL::VARCHAR AS source_file FROM fact_orders
+UNION ALL BY NAME
+({BUILD_FACT_ORDERS_SQL})
+"""
+
+
+UNION_BATCHES_SQL = _union_batches_sql()

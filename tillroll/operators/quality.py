@@ -95,3 +95,18 @@ CHECK_UNIQUE_SQL = """
 SELECT order_id, count(*) AS occurrences FROM fact_orders
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
 """
+
+
+def _null_count_sql() -> str:
+    from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
+
+    parts = [
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS null_count FROM {table}"
+        for table, schema in (("fact_orders", FACT_ORDERS), ("fact_order_items", FACT_ORDER_ITEMS))
+        for column in schema.fieldNames()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _null_count_sql()

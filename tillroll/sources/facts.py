@@ -131,3 +131,30 @@ def table_partition_rows(spark: SparkSession, names) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("table_name", *MONTH)
+
+
+_ORDER_COLUMNS = ", ".join(FACT_ORDERS.fieldNames())
+
+WRITE_PARTITIONED_FACTS_SQL = """
+SELECT order_year::INTEGER AS order_year, order_month::INTEGER AS order_month, count(*) AS rows
+FROM fact_orders GROUP BY ALL
+"""
+
+READ_FACTS_SQL = f"""
+SELECT {_ORDER_COLUMNS} FROM fact_orders WHERE order_year * 100 + order_month BETWEEN 202411 AND 202502
+"""
+
+
+def _replace_month_partitions_sql() -> str:
+    from tillroll.operators.flatten import BUILD_FACT_ORDERS_SQL, LIST_PARTITIONS_SQL
+
+    return f"""
+WITH batch AS ({BUILD_FACT_ORDERS_SQL}), months AS ({LIST_PARTITIONS_SQL})
+SELECT {_ORDER_COLUMNS} FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM months m WHERE m.order_year = f.order_year AND m.order_month = f.order_month)
+UNION ALL
+SELECT {_ORDER_COLUMNS} FROM batch
+"""
+
+
+REPLACE_MONTH_PARTITIONS_SQL = _replace_month_partitions_sql()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.calendar import month_start, yyyymm
 from tillroll.functions.numbers import exact_money_sum
-from tillroll.operators import sales
+from tillroll.operators import customers, sales
 
 MONTH = ("order_year", "order_month")
 
@@ -143,3 +143,23 @@ def read_quality_counts(spark: SparkSession, result_root: str) -> DataFrame:
     )
 
 
+
+
+# The streams end with exactly the batch results.
+STREAM_MONTHLY_REVENUE_SQL = sales.MONTHLY_REVENUE_SQL
+STREAM_CATEGORY_SALES_SQL = sales.CATEGORY_SALES_MONTHLY_SQL
+STREAM_ACTIVE_CUSTOMERS_SQL = customers.MONTHLY_ACTIVE_CUSTOMERS_SQL
+STREAM_DEDUP_ORDERS_SQL = "SELECT DISTINCT * FROM fact_orders"
+
+
+def _stream_quality_sql() -> str:
+    from tillroll.schemas import FACT_ORDERS
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS total_rows "
+        "FROM fact_orders"
+        for c in FACT_ORDERS.fieldNames()
+    )
+
+
+STREAM_QUALITY_COUNTS_SQL = _stream_quality_sql()
