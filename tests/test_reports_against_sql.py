@@ -17,6 +17,8 @@ CASES = {
     "category_sales_report": sales.CATEGORY_SALES_REPORT_SQL,
     "category_sales_monthly": sales.CATEGORY_SALES_MONTHLY_SQL,
     "top_categories_monthly": sales.TOP_CATEGORIES_MONTHLY_SQL,
+    "product_sales_monthly": sales.PRODUCT_SALES_MONTHLY_SQL,
+    "channel_payment_mix": sales.CHANNEL_PAYMENT_MIX_SQL,
     "customer_month_activity": customers.CUSTOMER_MONTH_ACTIVITY_SQL,
     "monthly_active_customers": customers.MONTHLY_ACTIVE_CUSTOMERS_SQL,
     "engagement_by_country": customers.ENGAGEMENT_BY_COUNTRY_SQL,

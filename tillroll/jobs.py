@@ -376,3 +376,11 @@ def stream_quality_counts(spark, folder):
     root = new_run_folder(spark, "stream-nulls")
     aggregates.start_quality_counts(_order_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
     return aggregates.read_quality_counts(spark, f"{root}/out")
+
+
+def product_sales_monthly(spark, folder):
+    return sales.product_sales_monthly(_items(spark, folder))
+
+
+def channel_payment_mix(spark, folder):
+    return sales.channel_payment_mix(_orders(spark, folder))

@@ -275,3 +275,63 @@ SELECT order_year, order_month, category, revenue::DOUBLE AS revenue FROM t
 QUALIFY row_number() OVER (PARTITION BY order_year, order_month
                            ORDER BY revenue DESC NULLS LAST, category COLLATE "C" ASC NULLS LAST) <= 3
 """
+
+
+def product_sales_monthly(fact_items: DataFrame) -> DataFrame:
+    """Per month and product: exact revenue, units, item rows and distinct
+    orders.  The hot product's rows are combined inside each task first,
+    and its distinct orders are spread over tasks by order id."""
+    grouped = fact_items.where(F.col("product_id").isNotNull()).groupBy(*MONTH, "product_id").agg(
+        exact_money_sum("line_total").alias("revenue_exact"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("item_rows"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return grouped.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        F.col("order_month").cast("int").alias("order_month"),
+        "product_id",
+        F.col("revenue_exact").cast("double").alias("revenue"),
+        F.col("units").cast("bigint").alias("units_sold"),
+        "item_rows",
+        "orders",
+    )
+
+
+def channel_payment_mix(fact_orders: DataFrame) -> DataFrame:
+    """Per month, sales channel, payment method and payment status: order
+    rows, distinct orders and exact revenue, with the status share of the
+    month's rows; every value is compared as stored."""
+    keys = [*MONTH, "sales_channel", "payment_method", "payment_status"]
+    grouped = fact_orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        exact_money_sum("order_total").alias("revenue_exact"),
+    )
+    month_rows = F.sum("order_rows").over(Window.partitionBy(*MONTH))
+    return grouped.select(
+        yyyymm(*MONTH).alias("order_yyyymm"),
+        "sales_channel",
+        "payment_method",
+        "payment_status",
+        "order_rows",
+        "orders",
+        F.col("revenue_exact").cast("double").alias("revenue"),
+        (F.col("order_rows") / month_rows).alias("share_of_month_rows"),
+    )
+
+
+PRODUCT_SALES_MONTHLY_SQL = """
+SELECT order_year::INTEGER AS order_year, order_month::INTEGER AS order_month, product_id,
+       sum(line_total::DECIMAL(18,2))::DOUBLE AS revenue, sum(quantity)::BIGINT AS units_sold,
+       count(*) AS item_rows, count(DISTINCT order_id) AS orders
+FROM fact_order_items WHERE product_id IS NOT NULL GROUP BY order_year, order_month, product_id
+"""
+
+CHANNEL_PAYMENT_MIX_SQL = """
+SELECT (order_year * 100 + order_month)::INTEGER AS order_yyyymm, sales_channel, payment_method, payment_status,
+       count(*) AS order_rows, count(DISTINCT order_id) AS orders,
+       sum(order_total::DECIMAL(18,2))::DOUBLE AS revenue,
+       count(*) / sum(count(*)) OVER (PARTITION BY order_year, order_month) AS share_of_month_rows
+FROM fact_orders GROUP BY order_year, order_month, sales_channel, payment_method, payment_status
+"""
