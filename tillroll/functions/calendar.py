@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def _col(c: Column | str) -> Column:
@@ -14,8 +14,9 @@ def _col(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    micros = F.unix_micros(_col(ts))
-    days = F.floor(micros.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY)).cast("int")
+    seconds = F.unix_seconds(_col(ts))
+    # Whole days since the epoch, rounded down; the division is exact.
+    days = ((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

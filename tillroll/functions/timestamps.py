@@ -31,20 +31,16 @@ MILLIS_LIMIT = 10**15
 MAX_MICROS = 9223372036854775
 
 
+# Text that already ends in an offset; other ISO text is UTC.
+ENDS_WITH_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# Spark datetime pattern with optional sections for every accepted shape;
+# the shape itself is enforced by ISO_8601 first.
+ISO_PARSE_PATTERN = "yyyy-MM-dd[['T'][' ']HH:mm:ss[.SSSSSSSSS]]XXX"
+
+
 def _iso_instant(text: Column) -> Column:
-    date_part = F.regexp_extract(text, ISO_8601, 1)
-    time_part = F.regexp_extract(text, ISO_8601, 2)
-    fraction = F.regexp_extract(text, ISO_8601, 3)
-    offset = F.regexp_extract(text, ISO_8601, 4)
-    canonical = F.concat(
-        date_part,
-        F.lit("T"),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when(offset.isin("", "Z"), F.lit("+00:00")).otherwise(offset),
-    )
-    return F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    zoned = F.when(text.rlike(ENDS_WITH_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned, F.lit(ISO_PARSE_PATTERN))
 
 
 def _epoch_instant(digits: Column) -> Column:
