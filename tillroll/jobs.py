@@ -384,3 +384,9 @@ def product_sales_monthly(spark, folder):
 
 def channel_payment_mix(spark, folder):
     return sales.channel_payment_mix(_orders(spark, folder))
+
+
+def lookup_resolution(spark, folder):
+    return documents.lookup_resolution(
+        _orders(spark, folder), _docs(spark, folder), load_table(spark, folder, "order_lookups")
+    )

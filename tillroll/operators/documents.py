@@ -95,3 +95,77 @@ UNION ALL BY NAME
 
 
 UNION_BATCHES_SQL = _union_batches_sql()
+
+
+def _ref_key(c) -> F.Column:
+    """A reference with all white space removed and lower-cased."""
+    return F.lower(F.regexp_replace(c, r"\s+", ""))
+
+
+def lookup_resolution(fact_orders: DataFrame, docs: DataFrame, lookups: DataFrame) -> DataFrame:
+    """How each support lookup resolves: ``exact`` (equals a loaded order id),
+    ``normalized`` (equals one after removing white space and ignoring
+    case), ``pending_document`` (names a document not loaded yet),
+    ``unknown``, or ``missing_ref``.
+
+    Loaded and pending ids are reduced to one row per normalised key (a
+    handful of ids each), so the lookups meet them in a single join."""
+    loaded = fact_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    pending = (
+        docs.where(F.col("order_id").isNotNull()).select("order_id").distinct().join(loaded, "order_id", "left_anti")
+    )
+    candidates = (
+        loaded.withColumn("loaded", F.lit(True))
+        .unionByName(pending.withColumn("loaded", F.lit(False)))
+        .groupBy(_ref_key(F.col("order_id")).alias("ref_key"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.col("loaded"), F.col("order_id")))).alias("loaded_ids"),
+            F.sort_array(F.collect_set(F.when(~F.col("loaded"), F.col("order_id")))).alias("pending_ids"),
+        )
+    )
+    joined = lookups.withColumn("ref_key", _ref_key(F.col("order_ref"))).join(candidates, "ref_key", "left")
+    exact = F.array_contains(F.col("loaded_ids"), F.col("order_ref"))
+    resolution = (
+        F.when(F.col("order_ref").isNull(), F.lit("missing_ref"))
+        .when(exact, F.lit("exact"))
+        .when(F.size("loaded_ids") > 0, F.lit("normalized"))
+        .when(F.size("pending_ids") > 0, F.lit("pending_document"))
+        .otherwise(F.lit("unknown"))
+    )
+    matched = (
+        F.when(exact, F.col("order_ref"))
+        .when(F.size("loaded_ids") > 0, F.element_at("loaded_ids", 1))
+        .when(F.size("pending_ids") > 0, F.element_at("pending_ids", 1))
+    )
+    return joined.select(
+        "lookup_id", "order_ref", "requested_at", resolution.alias("resolution"), matched.alias("matched_order_id")
+    )
+
+
+LOOKUP_RESOLUTION_SQL = """
+WITH loaded AS (SELECT DISTINCT order_id FROM fact_orders WHERE order_id IS NOT NULL),
+pending AS (
+  SELECT DISTINCT order_id FROM order_docs d
+  WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.order_id = d.order_id)
+),
+keyed AS (
+  SELECT lower(regexp_replace(order_id, '\\s+', '', 'g')) AS k, order_id, true AS is_loaded FROM loaded
+  UNION ALL
+  SELECT lower(regexp_replace(order_id, '\\s+', '', 'g')), order_id, false FROM pending
+),
+c AS (
+  SELECT k, list_sort(list(order_id) FILTER (WHERE is_loaded)) AS loaded_ids,
+         list_sort(list(order_id) FILTER (WHERE NOT is_loaded)) AS pending_ids
+  FROM keyed GROUP BY k
+)
+SELECT l.lookup_id, l.order_ref, l.requested_at,
+  CASE WHEN l.order_ref IS NULL THEN 'missing_ref'
+       WHEN list_contains(c.loaded_ids, l.order_ref) THEN 'exact'
+       WHEN len(c.loaded_ids) > 0 THEN 'normalized'
+       WHEN len(c.pending_ids) > 0 THEN 'pending_document'
+       ELSE 'unknown' END AS resolution,
+  CASE WHEN list_contains(c.loaded_ids, l.order_ref) THEN l.order_ref
+       WHEN len(c.loaded_ids) > 0 THEN c.loaded_ids[1]
+       WHEN len(c.pending_ids) > 0 THEN c.pending_ids[1] END AS matched_order_id
+FROM order_lookups l LEFT JOIN c ON c.k = lower(regexp_replace(l.order_ref, '\\s+', '', 'g'))
+"""
