@@ -106,37 +106,33 @@ def lookup_resolution(fact_orders: DataFrame, docs: DataFrame, lookups: DataFram
     """How each support lookup resolves: ``exact`` (equals a loaded order id),
     ``normalized`` (equals one after removing white space and ignoring
     case), ``pending_document`` (names a document not loaded yet),
-    ``unknown``, or ``missing_ref``.
-
-    Loaded and pending ids are reduced to one row per normalised key (a
-    handful of ids each), so the lookups meet them in a single join."""
-    loaded = fact_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    pending = (
-        docs.where(F.col("order_id").isNotNull()).select("order_id").distinct().join(loaded, "order_id", "left_anti")
+    ``unknown``, or ``missing_ref``; ``matched_order_id`` is the id it
+    names (the smallest when several share the normalised form).
+
+    Loaded ids and document ids are reduced to one row per normalised key
+    with plain partial aggregates before they meet the lookups."""
+    loaded = fact_orders.where(F.col("order_id").isNotNull()).select("order_id", F.lit(1).alias("loaded"))
+    sent = docs.where(F.col("order_id").isNotNull()).select("order_id", F.lit(0).alias("loaded"))
+    ids = loaded.unionByName(sent).groupBy("order_id").agg(F.max("loaded").alias("loaded"))
+    candidates = ids.groupBy(_ref_key(F.col("order_id")).alias("ref_key")).agg(
+        F.min(F.when(F.col("loaded") == 1, F.col("order_id"))).alias("loaded_id"),
+        F.min(F.when(F.col("loaded") == 0, F.col("order_id"))).alias("pending_id"),
     )
-    candidates = (
-        loaded.withColumn("loaded", F.lit(True))
-        .unionByName(pending.withColumn("loaded", F.lit(False)))
-        .groupBy(_ref_key(F.col("order_id")).alias("ref_key"))
-        .agg(
-            F.sort_array(F.collect_set(F.when(F.col("loaded"), F.col("order_id")))).alias("loaded_ids"),
-            F.sort_array(F.collect_set(F.when(~F.col("loaded"), F.col("order_id")))).alias("pending_ids"),
-        )
+    exact_ids = ids.where(F.col("loaded") == 1).select(F.col("order_id").alias("order_ref"), F.lit(True).alias("exact"))
+    joined = (
+        lookups.withColumn("ref_key", _ref_key(F.col("order_ref")))
+        .join(candidates, "ref_key", "left")
+        .join(exact_ids, "order_ref", "left")
     )
-    joined = lookups.withColumn("ref_key", _ref_key(F.col("order_ref"))).join(candidates, "ref_key", "left")
-    exact = F.array_contains(F.col("loaded_ids"), F.col("order_ref"))
+    exact = F.coalesce(F.col("exact"), F.lit(False))
     resolution = (
         F.when(F.col("order_ref").isNull(), F.lit("missing_ref"))
         .when(exact, F.lit("exact"))
-        .when(F.size("loaded_ids") > 0, F.lit("normalized"))
-        .when(F.size("pending_ids") > 0, F.lit("pending_document"))
+        .when(F.col("loaded_id").isNotNull(), F.lit("normalized"))
+        .when(F.col("pending_id").isNotNull(), F.lit("pending_document"))
         .otherwise(F.lit("unknown"))
     )
-    matched = (
-        F.when(exact, F.col("order_ref"))
-        .when(F.size("loaded_ids") > 0, F.element_at("loaded_ids", 1))
-        .when(F.size("pending_ids") > 0, F.element_at("pending_ids", 1))
-    )
+    matched = F.when(exact, F.col("order_ref")).otherwise(F.coalesce("loaded_id", "pending_id"))
     return joined.select(
         "lookup_id", "order_ref", "requested_at", resolution.alias("resolution"), matched.alias("matched_order_id")
     )
