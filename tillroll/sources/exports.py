@@ -25,13 +25,11 @@ def export_report_csv(spark: SparkSession, reports: Mapping[str, DataFrame], fol
     """Writes each report to ``<folder>/<name>/`` as CSV with a header, every
     value quoted and timestamps to the millisecond.
 
-    Reports hold one row per month or per month and category, so each is
-    written as a single file.  Returns ``(report, rows)`` counted from the
-    written files."""
+    Returns ``(report, rows)`` counted from the written files."""
     counts = []
     for name, df in reports.items():
         target = f"{folder.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
         counts.append(
             spark.read.option("header", "true").csv(target).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("report"), "rows"
