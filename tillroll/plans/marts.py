@@ -46,14 +46,17 @@ def build_models(orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def materialize_marts(spark: SparkSession, orders: DataFrame, items: DataFrame, root: str) -> DataFrame:
+def materialize_marts(
+    spark: SparkSession, orders: DataFrame, items: DataFrame, root: str, register: bool = True
+) -> DataFrame:
     """Rebuilds every model as a Parquet table under ``<root>/<model>``,
     replacing earlier versions completely, staging before marts and the
     month-over-month mart after the monthly revenue mart it reads.
 
     Models that do not depend on each other are written as concurrent Spark
-    jobs, so small models do not wait for large ones.  Returns
-    ``(model, rows)`` counted from the stored tables."""
+    jobs, so small models do not wait for large ones.  With ``register`` the
+    stored tables are also registered in the catalog under their model
+    names.  Returns ``(model, rows)`` counted from the stored tables."""
     root = root.rstrip("/")
 
     def stored(name: str) -> DataFrame:
@@ -69,6 +72,10 @@ def materialize_marts(spark: SparkSession, orders: DataFrame, items: DataFrame,
         list(pool.map(lambda n: write(n, models[n]), staging_models))
         list(pool.map(lambda n: write(n, models[n]), independent))
     write("mart_revenue_mom", sales.revenue_mom(stored("mart_monthly_revenue")))
+    if register:
+        for name in MART_ORDER:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{root}/{name}'")
     counts = [stored(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows") for name in MART_ORDER]
     out = counts[0]
     for part in counts[1:]:
