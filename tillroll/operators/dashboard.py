@@ -10,12 +10,12 @@ from tillroll.operators import customers, sales
 
 def monthly_kpi_summary(fact_orders: DataFrame) -> DataFrame:
     """Revenue, distinct orders, AOV, growth over the previous month present,
-    active customers and backward churn, joined on the month.
+    active customers and backward churn, one row per month.
 
-    Each input is one row per month, so the joins are tiny whatever the
-    size of the facts."""
-    revenue = sales.monthly_revenue(fact_orders)
-    growth = sales.revenue_mom(revenue).select("order_yyyymm", "revenue_growth_rate")
+    Growth is a window over the monthly revenue rows themselves, and the
+    customer measures come from one customer-month pass; the single join is
+    one row per month on each side, whatever the size of the facts."""
+    revenue = sales.with_growth(sales.monthly_revenue(fact_orders))
     # Backward churn counts the same distinct non-NULL customers per month as
     # the active-customer report, so one customer-month pass serves both.
     churn = customers.churn_backward(fact_orders).select(
@@ -24,9 +24,7 @@ def monthly_kpi_summary(fact_orders: DataFrame) -> DataFrame:
         "churn_rate",
     )
     return (
-        revenue.select("order_yyyymm", "revenue", "total_orders", "avg_order_value")
-        .join(growth, "order_yyyymm", "left")
-        .join(churn, "order_yyyymm", "left")
+        revenue.join(churn, "order_yyyymm", "left")
         .select(
             "order_yyyymm", "revenue", "total_orders", "avg_order_value", "revenue_growth_rate",
             "active_customers", "churn_rate",

@@ -110,21 +110,25 @@ def revenue_mom_report(fact_orders: DataFrame) -> DataFrame:
     ).orderBy("order_yyyymm")
 
 
-def revenue_mom(monthly: DataFrame) -> DataFrame:
-    """Month-over-month mart built on the monthly revenue mart's rows.
+def with_growth(monthly: DataFrame) -> DataFrame:
+    """Adds ``revenue_change_mom``, ``revenue_growth_rate`` and
+    ``cumulative_revenue`` to a monthly frame with ``order_yyyymm`` and a
+    ``revenue`` double, keeping its other columns.
 
     Revenue doubles are read back as exact two-decimal numbers, so change
     and cumulative revenue carry no floating-point drift."""
-    base = monthly.select("order_yyyymm", "order_month_start", money("revenue").cast(DecimalType(38, 2)).alias("r"))
-    measured = _previous_month_measures(base, F.col("r"))
+    measured = _previous_month_measures(monthly, money("revenue").cast(DecimalType(38, 2)))
     change = F.col("rev") - F.col("prev")
-    return measured.select(
-        "order_yyyymm",
-        "order_month_start",
-        F.col("rev").cast("double").alias("revenue"),
-        change.cast("double").alias("revenue_change_mom"),
-        _growth(change, F.col("prev")).alias("revenue_growth_rate"),
-        F.col("running").cast("double").alias("cumulative_revenue"),
+    return measured.withColumn("revenue_change_mom", change.cast("double")).withColumn(
+        "revenue_growth_rate", _growth(change, F.col("prev"))
+    ).withColumn("cumulative_revenue", F.col("running").cast("double")).drop("rev", "prev", "running")
+
+
+def revenue_mom(monthly: DataFrame) -> DataFrame:
+    """Month-over-month mart built on the monthly revenue mart's rows."""
+    return with_growth(monthly).select(
+        "order_yyyymm", "order_month_start", "revenue", "revenue_change_mom", "revenue_growth_rate",
+        "cumulative_revenue",
     ).orderBy("order_yyyymm")
 
 
