@@ -252,8 +252,8 @@ _TS_CANDIDATE = f"""(CASE
     CASE WHEN try_cast(order_timestamp AS BIGINT) IS NULL THEN NULL
          WHEN order_timestamp::BIGINT < 1000000000000000
            THEN CASE WHEN order_timestamp::BIGINT <= 9223372036854
-                     THEN make_timestamp(order_timestamp::BIGINT * 1000)::TIMESTAMPTZ END
-         ELSE make_timestamp(order_timestamp::BIGINT // 1000)::TIMESTAMPTZ END
+                     THEN timezone('UTC', make_timestamp(order_timestamp::BIGINT * 1000)) END
+         ELSE timezone('UTC', make_timestamp(order_timestamp::BIGINT // 1000)) END
   WHEN regexp_full_match(order_timestamp, '{_TS_PATTERN}') THEN
     try_strptime(
       regexp_extract(order_timestamp, '{_TS_PATTERN}', 1) || ' ' ||
