@@ -113,3 +113,23 @@ def test_monthly_json_export_round_trip(spark, sf001, tmp_path):
         F.substring("order_timestamp", 1, 7).alias("ts"),
     )
     assert months.where(F.concat_ws("-", "y", "m") != F.col("ts")).count() == 0
+
+
+def test_facts_to_json_files_and_back(spark, sf001, tmp_path):
+    """Nesting, exporting, reading and flattening again returns the facts of
+    every order loaded once."""
+    from tillroll.operators import flatten
+
+    orders, items = orders_of(spark, sf001), items_of(spark, sf001)
+    once = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").count().where("count = 1").select("order_id")
+    orders_once = orders.join(once, "order_id", "left_semi")
+    items_once = items.join(once, "order_id", "left_semi")
+    docs = documents.nest_orders(orders_once, items_once, keep_month=True)
+    exports.export_monthly_json(spark, docs, str(tmp_path / "landing"), max_docs_per_file=500)
+    back = landing.read_documents_with_extras(landing.read_landing_files(spark, str(tmp_path / "landing")))
+    columns = [c for c in FACT_ORDERS.fieldNames() if c != "promo_code"]
+    assert same_rows(flatten.build_fact_orders(back).select(*columns), orders_once.select(*columns))
+    fields = ["order_id", "product_id", "category", "quantity", "unit_price"]
+    named = F.col("product_id").isNotNull() | F.col("category").isNotNull()
+    rebuilt = flatten.build_fact_order_items(back).where(named)
+    assert same_rows(rebuilt.select(*fields), items_once.where(named).select(*fields))
