@@ -334,6 +334,19 @@ def export_report_csv(spark, folder):
     return exports.export_report_csv(spark, reports, new_run_folder(spark, "reports"))
 
 
+EXPORT_REPORT_CSV_SQL = marts.row_count_sql(
+    "report",
+    {
+        "monthly_revenue": sales.MONTHLY_REVENUE_REPORT_SQL,
+        "revenue_mom": sales.REVENUE_MOM_REPORT_SQL,
+        "monthly_active_customers": customers.MONTHLY_ACTIVE_CUSTOMERS_SQL,
+        "top_3_category_revenue_monthly": sales.TOP_CATEGORIES_MONTHLY_SQL,
+        "cohort_retention_first_6_months": customers.COHORT_RETENTION_HORIZON_SQL,
+        "monthly_churn": customers.CHURN_FORWARD_SQL,
+    },
+)
+
+
 def export_monthly_json(spark, folder):
     docs = documents.nest_orders(_orders(spark, folder), _items(spark, folder), keep_month=True)
     return exports.export_monthly_json(spark, docs, new_run_folder(spark, "landing"))

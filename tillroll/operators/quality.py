@@ -56,26 +56,45 @@ def check_unique(fact_orders: DataFrame) -> DataFrame:
     return duplicate_values(fact_orders, "order_id")
 
 
+def _row(model: str, column: str, check: str, failures) -> DataFrame:
+    return F.struct(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
+        failures.cast("bigint").alias("failures"),
+    )
+
+
 def model_checks(model: str, df: DataFrame, not_null: Sequence[str], unique: Sequence[str]) -> DataFrame:
-    """Rows ``(model, column_name, check, failures)`` for one model."""
-    parts = []
-    if not_null:
-        parts.append(
-            null_counts(df, not_null).select(
-                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("check"),
-                F.col("null_count").alias("failures"),
-            )
-        )
-    for column in unique:
-        parts.append(
+    """Rows ``(model, column_name, check, failures)`` for one model.
+
+    With a unique column, one grouping by it yields every check: the group
+    sizes give the repeated values and the NULL group, and per-group NULL
+    counts of the other columns add up to theirs.  The model is scanned once
+    either way."""
+    if not unique:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
+        rows = [_row(model, c, "not_null", F.col(c)) for c in not_null]
+        return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    key = unique[0]
+    others = [c for c in not_null if c != key]
+    grouped = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in others]
+    )
+    totals = grouped.agg(
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_key_nulls"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_repeated"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in others],
+    )
+    rows = [
+        _row(model, c, "not_null", F.col("_key_nulls") if c == key else F.col(c)) for c in not_null
+    ] + [_row(model, key, "unique", F.col("_repeated"))]
+    out = totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    for column in unique[1:]:
+        out = out.unionByName(
             duplicate_values(df, column).agg(F.count(F.lit(1)).alias("failures")).select(
                 F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("check"),
-                "failures",
+                F.col("failures").cast("bigint").alias("failures"),
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
     return out
 
 

@@ -118,3 +118,67 @@ def publish_views(spark: SparkSession, orders_table: str = "fact_orders", items_
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _quality_report_sql() -> str:
+    from tillroll.operators.quality import DECLARED_CHECKS
+
+    models = {
+        "stg_fact_orders": staging.STAGE_ORDERS_SQL,
+        "stg_fact_order_items": staging.STAGE_ORDER_ITEMS_SQL,
+        "mart_monthly_revenue": sales.MONTHLY_REVENUE_SQL,
+        "mart_revenue_mom": sales.REVENUE_MOM_SQL,
+        "mart_category_sales_monthly": sales.CATEGORY_SALES_MONTHLY_SQL,
+        "mart_cohort_retention": customers.COHORT_RETENTION_SQL,
+        "mart_monthly_churn": customers.CHURN_BACKWARD_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in models.items())
+    checks = []
+    for name, (not_null, unique) in DECLARED_CHECKS.items():
+        for column in not_null:
+            checks.append(
+                f"SELECT '{name}' AS model, '{column}' AS column_name, 'not_null' AS \"check\", "
+                f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS failures FROM {name}"
+            )
+        for column in unique:
+            checks.append(
+                f"SELECT '{name}', '{column}', 'unique', count(*) FROM "
+                f"(SELECT \"{column}\" FROM {name} WHERE \"{column}\" IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+            )
+    body = "\nUNION ALL\n".join(checks)
+    return f"WITH {ctes},\nchecks AS (\n{body}\n)\nSELECT model, column_name, \"check\", failures, failures = 0 AS passed FROM checks"
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+
+def row_count_sql(label: str, queries: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, count(*) AS rows FROM ({sql})" for name, sql in queries.items()
+    )
+
+
+MATERIALIZE_MARTS_SQL = row_count_sql(
+    "model",
+    {
+        "stg_fact_orders": staging.STAGE_ORDERS_SQL,
+        "stg_fact_order_items": staging.STAGE_ORDER_ITEMS_SQL,
+        "mart_monthly_revenue": sales.MONTHLY_REVENUE_SQL,
+        "mart_revenue_mom": sales.REVENUE_MOM_SQL,
+        "mart_category_sales_monthly": sales.CATEGORY_SALES_MONTHLY_SQL,
+        "mart_cohort_retention": customers.COHORT_RETENTION_SQL,
+        "mart_monthly_churn": customers.CHURN_BACKWARD_SQL,
+    },
+)
+
+PUBLISH_VIEWS_SQL = row_count_sql(
+    "view_name",
+    {
+        "v_fact_orders_base": staging.ORDERS_BASE_SQL,
+        "v_monthly_revenue": sales.MONTHLY_REVENUE_REPORT_SQL,
+        "v_revenue_mom": sales.REVENUE_MOM_REPORT_SQL,
+        "v_category_sales_monthly": sales.CATEGORY_SALES_REPORT_SQL,
+        "v_cohort_retention": customers.COHORT_RETENTION_REPORT_SQL,
+        "v_monthly_churn": customers.CHURN_FORWARD_SQL,
+    },
+)
