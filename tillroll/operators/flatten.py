@@ -243,7 +243,7 @@ def untimed_order_quarantine(docs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating the same rules, used to test the operators.
+# DuckDB SQL stating the same rules, used to test the operators.
 _TS_PATTERN = (
     r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?"
 )
