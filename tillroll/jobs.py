@@ -27,6 +27,15 @@ def _items(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "fact_order_items").select(*FACT_ORDER_ITEMS.fieldNames())
 
 
+# Order rows as reported by lookups, reads and batch unions: the partition
+# columns before the pass-through fields.
+REPORTED_ORDER_COLUMNS = (
+    "order_id", "order_timestamp", "sales_channel", "order_total", "currency", "order_date",
+    "customer_customer_id", "customer_country", "customer_segment", "payment_method", "payment_status",
+    "order_year", "order_month", "promo_code",
+)
+
+
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "order_docs")
 
@@ -235,11 +244,13 @@ def nest_orders(spark, folder):
 
 
 def lookup_orders(spark, folder):
-    return documents.lookup_orders(_orders(spark, folder), load_table(spark, folder, "order_lookups"))
+    found = documents.lookup_orders(_orders(spark, folder), load_table(spark, folder, "order_lookups"))
+    return found.select(*REPORTED_ORDER_COLUMNS)
 
 
 def union_batches(spark, folder):
-    return documents.union_batches(_orders(spark, folder), _docs(spark, folder))
+    stacked = documents.union_batches(_orders(spark, folder), _docs(spark, folder))
+    return stacked.select(*REPORTED_ORDER_COLUMNS, "notes", "source_file")
 
 
 def dedupe_fact_orders(spark, folder):
@@ -281,7 +292,8 @@ def write_partitioned_facts(spark, folder):
 def read_facts(spark, folder):
     target = new_run_folder(spark, "fact_orders")
     facts.write_partitioned_facts(_orders(spark, folder), target)
-    return facts.read_fact_orders(spark, target, first=(2024, 11), last=(2025, 2))
+    months = facts.read_fact_orders(spark, target, first=(2024, 11), last=(2025, 2))
+    return months.select(*REPORTED_ORDER_COLUMNS)
 
 
 def replace_month_partitions(spark, folder):

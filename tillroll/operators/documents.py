@@ -79,7 +79,7 @@ def dedupe_fact_orders(fact_orders: DataFrame) -> DataFrame:
 
 
 LOOKUP_ORDERS_SQL = """
-SELECT * FROM fact_orders f
+SELECT order_id, order_timestamp, sales_channel, order_total, currency, order_date, customer_customer_id, customer_country, customer_segment, payment_method, payment_status, order_year, order_month, promo_code FROM fact_orders f
 WHERE EXISTS (SELECT 1 FROM order_lookups l WHERE l.order_ref = f.order_id)
 """
 
@@ -88,9 +88,11 @@ def _union_batches_sql() -> str:
     from tillroll.operators.flatten import BUILD_FACT_ORDERS_SQL
 
     return f"""
-SELECT *, NULL::VARCHAR AS notes, NULL::VARCHAR AS source_file FROM fact_orders
-UNION ALL BY NAME
-({BUILD_FACT_ORDERS_SQL})
+SELECT order_id, order_timestamp, sales_channel, order_total, currency, order_date, customer_customer_id, customer_country, customer_segment, payment_method, payment_status, order_year, order_month, promo_code, notes, source_file FROM (
+  SELECT *, NULL::VARCHAR AS notes, NULL::VARCHAR AS source_file FROM fact_orders
+  UNION ALL BY NAME
+  ({BUILD_FACT_ORDERS_SQL})
+)
 """
 
 

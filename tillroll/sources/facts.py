@@ -140,8 +140,8 @@ SELECT order_year::INTEGER AS order_year, order_month::INTEGER AS order_month, c
 FROM fact_orders GROUP BY ALL
 """
 
-READ_FACTS_SQL = f"""
-SELECT {_ORDER_COLUMNS} FROM fact_orders WHERE order_year * 100 + order_month BETWEEN 202411 AND 202502
+READ_FACTS_SQL = """
+SELECT order_id, order_timestamp, sales_channel, order_total, currency, order_date, customer_customer_id, customer_country, customer_segment, payment_method, payment_status, order_year, order_month, promo_code FROM fact_orders WHERE order_year * 100 + order_month BETWEEN 202411 AND 202502
 """
 
 
