@@ -1,4 +1,4 @@
-"""Small hand-made inputs: the seven-order history and dirty documents."""
+"""Small inputs made up for the tests: the seven-order history and helpers to build documents."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from tillroll.functions.timestamps import parse_order_timestamp
 
 UTC = dt.timezone.utc
 
+# Timestamp texts made up for the test, good and deliberately malformed.
 TIMESTAMP_CASES = [
     ("2025-01-01T12:00:00Z", dt.datetime(2025, 1, 1, 12, 0, 0)),
     ("2025-01-31T23:30:00-02:00", dt.datetime(2025, 2, 1, 1, 30, 0)),

@@ -66,6 +66,7 @@ def write_landing(folder, name, body, mtime):
 
 
 def test_landing_stream_restart(spark, tmp_path):
+    # Files made up for the test, one of them deliberately truncated.
     landing_dir = str(tmp_path / "landing")
     orders_path, items_path, status_path = (str(tmp_path / n) for n in ("orders", "items", "status"))
     early = json.dumps([
