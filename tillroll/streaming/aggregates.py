@@ -19,6 +19,9 @@ from tillroll.functions.numbers import exact_money_sum
 from tillroll.operators import customers, sales
 
 MONTH = ("order_year", "order_month")
+# Slots a hot key's rows of one micro-batch are spread over before the
+# final deduplication.
+SPREAD = 16
 
 
 def fact_stream(
@@ -34,6 +37,24 @@ def fact_stream(
     return reader.parquet(folder)
 
 
+def distinct_keys(stream: DataFrame, keys) -> DataFrame:
+    """Each distinct combination of ``keys`` once over the whole stream.
+
+    Rows are first deduplicated per key and input-split slot, so a key that
+    holds a large share of a micro-batch is reduced in up to ``SPREAD`` tasks
+    instead of one; the second deduplication then sees at most ``SPREAD``
+    rows per key and batch.  Both keep their keys in the state store, with
+    no watermark, so a repeat arriving months later is still recognised."""
+    keys = list(keys)
+    slot = F.pmod(F.spark_partition_id(), F.lit(SPREAD)).alias("_slot")
+    return (
+        stream.select(*keys, slot)
+        .dropDuplicates([*keys, "_slot"])
+        .dropDuplicates(keys)
+        .select(*keys)
+    )
+
+
 def _replace_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -62,11 +83,8 @@ def start_monthly_revenue(stream: DataFrame, result_root: str, checkpoint_root:
         exact_money_sum("order_total").alias("revenue_exact"),
         F.count("order_total").alias("priced_orders"),
     )
-    ids = (
-        stream.select(*MONTH, "order_id")
-        .dropDuplicates([*MONTH, "order_id"])
-        .groupBy(*MONTH)
-        .agg(F.count("order_id").alias("total_orders"))
+    ids = distinct_keys(stream, [*MONTH, "order_id"]).groupBy(*MONTH).agg(
+        F.count("order_id").alias("total_orders")
     )
     return (
         _run_complete(sums, f"{result_root}/sums", f"{checkpoint_root}/sums", available_now),
@@ -84,11 +102,8 @@ def read_monthly_revenue(spark: SparkSession, result_root: str) -> DataFrame:
 
 
 def start_active_customers(stream: DataFrame, result_root: str, checkpoint_root: str, available_now: bool = True):
-    counts = (
-        stream.select(*MONTH, "customer_customer_id")
-        .dropDuplicates([*MONTH, "customer_customer_id"])
-        .groupBy(*MONTH)
-        .agg(F.count("customer_customer_id").alias("active_customers"))
+    counts = distinct_keys(stream, [*MONTH, "customer_customer_id"]).groupBy(*MONTH).agg(
+        F.count("customer_customer_id").alias("active_customers")
     )
     return _run_complete(counts, f"{result_root}/active", f"{checkpoint_root}/active", available_now)
 
@@ -114,7 +129,7 @@ def start_dedup_orders(stream: DataFrame, output_path: str, checkpoint: str, ava
     """Each distinct row once (NULL equals NULL) into an append-only sink;
     rows of one order id that differ anywhere are both kept."""
     writer = (
-        stream.dropDuplicates()
+        distinct_keys(stream, stream.columns)
         .writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint)
