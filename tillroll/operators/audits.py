@@ -246,3 +246,47 @@ FROM m WHERE fidx > oidx GROUP BY ALL
 
 
 LATE_ARRIVAL_REPORT_SQL = _late_arrival_sql()
+
+
+def _schema_drift_sql() -> str:
+    from tillroll.sources.landing import VALIDATE_ORDER_FILES_SQL
+
+    def expected(keys):
+        return "[" + ", ".join(f"'{k}'" for k in keys) + "]"
+
+    def extra(expr, keys, prefix):
+        keyed = f"CASE WHEN json_type({expr}) = 'OBJECT' THEN json_keys({expr}) ELSE []::VARCHAR[] END"
+        return (
+            f"list_transform(list_filter({keyed}, lambda k: NOT list_contains({expected(keys)}, k)), "
+            f"lambda k: '{prefix}' || k)"
+        )
+
+    item_keys = (
+        "flatten(list_transform(CASE WHEN json_type(doc -> 'items') = 'ARRAY' "
+        "THEN json_extract(doc, '$.items[*]') ELSE []::JSON[] END, "
+        "lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN json_keys(x) ELSE []::VARCHAR[] END))"
+    )
+    items_extra = (
+        f"list_transform(list_filter({item_keys}, lambda k: NOT list_contains({expected(EXPECTED_ITEM_KEYS)}, k)), "
+        "lambda k: 'items.' || k)"
+    )
+    return f"""
+WITH v AS ({VALIDATE_ORDER_FILES_SQL}),
+e AS (
+  SELECT o.file_path, unnest(CASE WHEN v.status = 'ok' THEN json_extract(o.body::JSON, '$[*]') END) AS doc
+  FROM order_files o JOIN v USING (file_path) WHERE v.status = 'ok'
+),
+k AS (
+  SELECT file_path, list_distinct(list_concat(
+    {extra('doc', EXPECTED_ORDER_KEYS, '')},
+    {extra("doc -> 'customer'", EXPECTED_CUSTOMER_KEYS, 'customer.')},
+    {extra("doc -> 'payment'", EXPECTED_PAYMENT_KEYS, 'payment.')},
+    {items_extra})) AS keys
+  FROM e WHERE json_type(doc) = 'OBJECT'
+)
+SELECT file_path, field_path, count(*) AS records
+FROM (SELECT file_path, unnest(keys) AS field_path FROM k) GROUP BY ALL
+"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = _schema_drift_sql()
