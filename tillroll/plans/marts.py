@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers, quality, sales, staging
+from tillroll.sources.facts import register_table
 
 # Stored models in build order: staging first, monthly revenue before the
 # month-over-month mart that reads it.
@@ -74,8 +75,7 @@ def materialize_marts(
     write("mart_revenue_mom", sales.revenue_mom(stored("mart_monthly_revenue")))
     if register:
         for name in MART_ORDER:
-            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-            spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{root}/{name}'")
+            register_table(spark, name, f"{root}/{name}", models[name].schema)
     counts = [stored(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows") for name in MART_ORDER]
     out = counts[0]
     for part in counts[1:]:

@@ -97,15 +97,19 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by=()) -> None:
+    """Registers the Parquet folder ``path`` as table ``name`` with a known
+    schema, replacing an earlier registration of that name (files stay)."""
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE `{name}` ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{path}'")
+
+
 def register_fact_tables(spark: SparkSession, locations: Mapping[str, tuple[str, StructType]]) -> None:
     """Registers each folder as a partitioned Parquet table under its name
     and loads the partitions present now."""
     for name, (path, schema) in locations.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.sql(
-            f"CREATE TABLE `{name}` ({_ddl(schema)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(MONTH)}) LOCATION '{path}'"
-        )
+        register_table(spark, name, path, schema, MONTH)
         spark.catalog.recoverPartitions(name)
 
 
