@@ -29,6 +29,7 @@ CASES = {
     "churn_forward": customers.CHURN_FORWARD_SQL,
     "churn_backward": customers.CHURN_BACKWARD_SQL,
     "customer_lifetime_summary": customers.CUSTOMER_LIFETIME_SUMMARY_SQL,
+    "customer_country_spread": customers.CUSTOMER_COUNTRY_SPREAD_SQL,
 }
 
 

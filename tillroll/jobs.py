@@ -415,3 +415,7 @@ def lookup_resolution(spark, folder):
     return documents.lookup_resolution(
         _orders(spark, folder), _docs(spark, folder), load_table(spark, folder, "order_lookups")
     )
+
+
+def customer_country_spread(spark, folder):
+    return customers.customer_country_spread(_orders(spark, folder))

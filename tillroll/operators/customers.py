@@ -333,3 +333,39 @@ SELECT customer_customer_id,
        sum(order_total::DECIMAL(18,2))::DOUBLE AS revenue
 FROM fact_orders WHERE customer_customer_id IS NOT NULL GROUP BY customer_customer_id
 """
+
+
+def customer_country_spread(fact_orders: DataFrame) -> DataFrame:
+    """Per month: active customers, how many of them ordered under more than
+    one country (country is recorded per order), and that share.
+
+    Shows how far per-order geography splits customers across countries in
+    the engagement report.  Countries are compared as stored; NULL is not a
+    country."""
+    per_customer = (
+        fact_orders.where(F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER, *MONTH)
+        .agg(F.count_distinct("customer_country").alias("countries"))
+    )
+    monthly = per_customer.groupBy(*MONTH).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("countries") > 1).alias("multi_country_customers"),
+    )
+    return monthly.select(
+        yyyymm(*MONTH).alias("order_yyyymm"),
+        "active_customers",
+        "multi_country_customers",
+        (F.col("multi_country_customers") / F.col("active_customers")).alias("multi_country_share"),
+    )
+
+
+CUSTOMER_COUNTRY_SPREAD_SQL = """
+WITH c AS (
+  SELECT customer_customer_id, order_year, order_month, count(DISTINCT customer_country) AS countries
+  FROM fact_orders WHERE customer_customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT (order_year * 100 + order_month)::INTEGER AS order_yyyymm, count(*) AS active_customers,
+       count(*) FILTER (WHERE countries > 1) AS multi_country_customers,
+       count(*) FILTER (WHERE countries > 1) / count(*) AS multi_country_share
+FROM c GROUP BY order_year, order_month
+"""
