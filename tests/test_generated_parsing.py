@@ -1,4 +1,4 @@
-"""Generated timestamp texts against a plain-Python statement of the rules."""
+"""Generated timestamp and number texts against a plain-Python statement of the rules."""
 
 import datetime as dt
 
@@ -68,3 +68,35 @@ def test_generated_timestamps(spark, iso_cases, digit_cases):
     got = [r[0] for r in df.select(parse_order_timestamp("t")).collect()]
     for (text, want), value in zip(cases, got):
         assert value == want, (text, value, want)
+
+
+NUMBER = __import__("re").compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def expected_number(text):
+    if text is None or not NUMBER.fullmatch(text):
+        return None
+    value = float(text)
+    return value if value not in (float("inf"), float("-inf")) else None
+
+
+number_texts = st.one_of(
+    st.floats(allow_nan=True, allow_infinity=True).map(repr),
+    st.decimals(allow_nan=False, allow_infinity=False, places=2).map(str),
+    st.integers(-(10**12), 10**12).map(str),
+    st.text(alphabet="0123456789.,eE+- na", max_size=8),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture, HealthCheck.large_base_example, HealthCheck.data_too_large])
+@given(st.lists(number_texts, min_size=300, max_size=300))
+def test_generated_numbers(spark, texts):
+    from tillroll.functions.numbers import decimal_text_to_double, whole_number_text_to_long
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(decimal_text_to_double("t"), whole_number_text_to_long("t")).collect()
+    for text, (as_double, as_whole) in zip(texts, got):
+        want = expected_number(text)
+        assert as_double == want, (text, as_double, want)
+        whole = int(want) if want is not None and want == int(want) and abs(want) < 2**63 else None
+        assert as_whole == whole, (text, as_whole, whole)
