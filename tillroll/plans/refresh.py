@@ -37,3 +37,29 @@ def refresh_analytics(
     return spark.read.parquet(report_path)
 
 
+
+
+def _refresh_analytics_sql() -> str:
+    from tillroll.plans.ingest import INGESTED_DOCS_SQL, INGESTED_ITEMS_SQL, INGESTED_ORDERS_SQL
+    from tillroll.plans.marts import QUALITY_REPORT_SQL
+    from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
+
+    order_columns = ", ".join(FACT_ORDERS.fieldNames())
+    item_columns = ", ".join(FACT_ORDER_ITEMS.fieldNames())
+    checks = QUALITY_REPORT_SQL[len("WITH "):]
+    checks = checks.replace("FROM fact_order_items", "FROM combined_items").replace("FROM fact_orders", "FROM combined_orders")
+    return f"""
+WITH {INGESTED_DOCS_SQL.strip()},
+combined_orders AS (
+  SELECT {order_columns} FROM fact_orders
+  UNION ALL SELECT {order_columns} FROM ({INGESTED_ORDERS_SQL})
+),
+combined_items AS (
+  SELECT {item_columns} FROM fact_order_items
+  UNION ALL SELECT {item_columns} FROM ({INGESTED_ITEMS_SQL})
+),
+{checks}
+"""
+
+
+REFRESH_ANALYTICS_SQL = _refresh_analytics_sql()
