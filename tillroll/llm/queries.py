@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, secrets, shards
+from tillroll.llm import bpe, chat, decontaminate, fingerprints, language_model, near_duplicates, repeated_lines, secrets, shards
 from tillroll.session import new_run_folder
 from tillroll.tables import load_table
 
@@ -71,3 +71,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shards.shard_records(docs, slot_map, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, with their likeness."""
+    return fingerprints.fingerprint_with_edits(load_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores; one document in seven, by the checksum of its id, is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    docs = load_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    return language_model.score_texts(docs).select(
+        "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document: the least doc_id in it, and its size."""
+    groups = near_duplicates.near_duplicate_groups(load_table(spark, folder, "documents"))
+    return groups.select("doc_id", "group_id", "group_rows")
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that appear earlier in the corpus."""
+    return repeated_lines.drop_repeated_lines(load_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, also with other names and numbers."""
+    return decontaminate.contaminated_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
