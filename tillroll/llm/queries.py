@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, decontaminate, fingerprints, language_model, near_duplicates, repeated_lines, secrets, shards
+from tillroll.llm import bpe, chat, decontaminate, fingerprints, language_model, near_duplicates, quality, repeated_lines, secrets, shards
 from tillroll.session import new_run_folder
 from tillroll.tables import load_table
 
@@ -100,3 +100,11 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, also with other names and numbers."""
     return decontaminate.contaminated_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is to be rejected, by its text, its page and both, and whether it is kept."""
+    docs = load_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, load_table(spark, folder, "labels"))
+    scores = quality.quality_scores(model, F.col("text"), F.col("source"), F.col("lang"))
+    return docs.select("doc_id", scores.alias("s")).select("doc_id", "s.*", (F.col("s.reject_chance") < 0.5).alias("keep"))
