@@ -195,11 +195,12 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per input row: doc_id, text_key, group_id and group_rows.
+    """One row per input row: doc_id, text_key, group_key, group_id and group_rows.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Texts are in one
     group if a chain of pairs with at least 80 % equal words in order joins
-    them.  ``group_id`` is the least doc_id of the group (null if all are).
+    them.  ``group_key`` names the group even where ids repeat; ``group_id`` is its
+    least doc_id (null if all are).
     Null texts count as empty; all empty texts are copies of each other.
     Repeated rows are copies.  An empty table gives an empty result."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
@@ -227,7 +228,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     joined = keys.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     joined = stored(joined, "groups")
     totals = joined.groupBy("root").agg(F.min("least_id").alias("group_id"), F.sum("copies").alias("group_rows"))
-    return sketches.select("doc_id", "text_key").join(joined.join(totals, "root").select("text_key", "group_id", "group_rows"), "text_key")
+    return sketches.select("doc_id", "text_key").join(joined.join(totals, "root").select(
+        "text_key", F.col("root").alias("group_key"), "group_id", "group_rows"), "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,8 +238,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id stay only where their whole group has none; rows that
     repeat both doc_id and text count as one.  All columns are kept."""
     groups = near_duplicate_groups(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_id").agg(F.min("text_key").alias("text_key"))
-    kept = stored(kept, "kept-texts").withColumnsRenamed({"group_id": "kept_id", "text_key": "kept_key"})
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_key").agg(
+        F.min(F.struct(F.col("text_key").alias("kept_key"), F.col("doc_id").alias("kept_id"))).alias("kept"))
+    kept = stored(kept.select("kept.*"), "kept-texts")
     key = F.unhex(F.md5(F.coalesce(docs["text"], F.lit(""))))
     rows = docs.join(sized_for_join(kept), docs["doc_id"].eqNullSafe(kept["kept_id"]) & (key == kept["kept_key"]), "left_semi")
     return rows.dropDuplicates(["doc_id", "text"])

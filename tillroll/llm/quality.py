@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -27,20 +28,24 @@ MAX_LABELLED = 12_000
 MAX_UNLABELLED = 4_000
 ROUNDS = 3
 SURE = 0.97
-# Words in fewer of the fitted pages carry no weight.
+# Words carry weight if they are in so many of the fitted pages.
 LEAST_PAGES = 4
-WORD_BITS = 18
+# Lengths of word beginnings that count as words of their own.
+STEMS = (4, 5, 6)
 MARKS = ".,;:!?\"'()[]{}*%$&#|<>"
 PAGE_FEATURES = 96  # ten measures, then hashed source and language
-FEATURES = "struct<words:array<int>,page:array<float>>"
+FEATURES = "struct<words:array<bigint>,page:array<float>>"
 
 
 class _WordNumbers(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
+    """Numbers of a word and of its beginnings, which stand for all words built on a stem."""
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > 100_000:
             self.clear()
-        self[word] = number = crc32(word.strip(MARKS).lower().encode()) >> (32 - WORD_BITS)
-        return number
+        plain = word.strip(MARKS).lower()
+        self[word] = numbers = tuple(crc32(x.encode()) for x in {plain, *(plain[:n] + "-" for n in STEMS if len(plain) > n)})
+        return numbers
 
 
 _numbers = _WordNumbers()
@@ -54,13 +59,14 @@ for _byte in range(256):
 def read_page(text: str, source: str, lang: str) -> tuple[np.ndarray, np.ndarray]:
     """(numbers of the distinct words, page measures)."""
     words = text.split()
-    distinct = np.unique(np.fromiter(map(_numbers.__getitem__, words), np.int32, len(words)))
+    vocabulary = set(words)
+    distinct = np.unique(np.fromiter(chain.from_iterable(map(_numbers.__getitem__, vocabulary)), np.int64))
     data = np.frombuffer(text.encode(), np.uint8)
     page = np.zeros(PAGE_FEATURES, np.float32)
     lines = text.count("\n") + 1
     page[:5] = np.bincount(data, minlength=256) @ _CLASSES / max(1, len(data)) * 5
     page[5:10] = (math.log1p(len(text)) / 5, math.log(lines) / 3, math.log1p(len(text) / lines) / 3,
-                  2 * len(set(words)) / (len(words) + 1), len(text) / (len(words) + 1) / 5)
+                  2 * len(vocabulary) / (len(words) + 1), len(text) / (len(words) + 1) / 5)
     page[10 + crc32(source.encode()) % 64] = 1
     page[74 + crc32(lang.encode()) % 22] = 1
     return distinct, page
@@ -86,34 +92,46 @@ def _newton(features: np.ndarray, target: np.ndarray, ridge: float) -> np.ndarra
     return weights
 
 
-def _fit_words(pages: list[np.ndarray], target: np.ndarray, ridge: float = 1.0, steps: int = 120) -> np.ndarray:
-    """Weights over word presence, the last one for the offset, by adaptive gradient steps."""
-    size = 1 << WORD_BITS
-    words = np.concatenate([np.append(p, size) for p in pages])
-    row = np.repeat(np.arange(len(pages)), [len(p) + 1 for p in pages])
-    seen = np.bincount(words, minlength=size + 1)
-    used = seen[words] >= LEAST_PAGES
-    words, row = words[used], row[used]
-    weights, travelled = np.zeros(size + 1), np.full(size + 1, 1e-6)
-    for _ in range(steps):
-        error = _chance(np.bincount(row, weights[words], len(pages))) - target
-        slope = np.bincount(words, error[row], size + 1) + ridge * weights
-        travelled += slope * slope
-        weights -= 0.3 * slope / np.sqrt(travelled)
-    return weights
+class WordView:
+    """Logistic regression over the presence of telling words."""
+
+    def __init__(self, pages: list[np.ndarray], target: np.ndarray, ridge: float = 1.0, steps: int = 200):
+        row = np.repeat(np.arange(len(pages)), list(map(len, pages)))
+        self.words, column = np.unique(np.concatenate([*pages, np.empty(0, np.int64)]), return_inverse=True)
+        seen, bad = np.bincount(column), np.bincount(column, target[row])
+        share = target.mean()
+        # Their share of rejected pages must be off the average by a chi-square that, over all words
+        # tried, chance is unlikely to reach even once.
+        least = 2 * math.log(len(self.words) + 1) + 6
+        telling = (seen >= LEAST_PAGES) & ((bad - seen * share) ** 2 >= least * seen * share * (1 - share))
+        self.words = self.words[telling]
+        row, column = row[telling[column]], (np.cumsum(telling) - 1)[column[telling[column]]]
+        weights, travelled = np.zeros(len(self.words) + 1), np.full(len(self.words) + 1, 1e-6)
+        for _ in range(steps):
+            error = _chance(np.bincount(row, weights[column], len(pages)) + weights[-1]) - target
+            slope = np.append(np.bincount(column, error[row], len(self.words)), error.sum()) + ridge * weights
+            travelled += slope * slope
+            weights -= 0.5 * slope / np.sqrt(travelled)
+        self.weights = weights
+
+    def margin(self, words: np.ndarray) -> float:
+        at = np.searchsorted(self.words, words)
+        at[at == len(self.words)] = 0
+        hit = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
+        return self.weights[at[hit]].sum() + self.weights[-1]
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of both views and of their combination, for the odds that a page is rejected."""
 
-    words: np.ndarray
+    words: WordView | None
     page: np.ndarray
     combined: np.ndarray
 
     def margins(self, pages) -> np.ndarray:
         """Raw log odds (text view, page view) of each page."""
-        return np.array([(self.words[w].sum() + self.words[-1], p @ self.page) for w, p in pages]).reshape(-1, 2)
+        return np.array([(self.words.margin(w) if self.words else 0.0, p @ self.page) for w, p in pages]).reshape(-1, 2)
 
     def reject_chance(self, margins: np.ndarray) -> np.ndarray:
         return _chance(_with_offset(margins) @ self.combined)
@@ -130,12 +148,12 @@ def co_train(labelled: list, target: np.ndarray, unlabelled: list) -> QualityMod
     or rejected alike, by what the labels say (kept if there are none)."""
     if len(set(target.tolist())) < 2:
         offset = 10.0 if len(target) and target[0] else -10.0
-        return QualityModel(np.zeros((1 << WORD_BITS) + 1), np.zeros(PAGE_FEATURES), np.array([0, 0, offset]))
+        return QualityModel(None, np.zeros(PAGE_FEATURES), np.array([0, 0, offset]))
     held = np.arange(len(target)) % 5 == 0 if len(target) >= 50 else np.ones(len(target), bool)
     own = np.flatnonzero(~held) if len(target) >= 50 else np.arange(len(target))
     lent: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0))] * 2  # to the text view, to the page view
     for _ in range(ROUNDS):
-        words = _fit_words([labelled[i][0] for i in own] + [unlabelled[i][0] for i in lent[0][0]], np.r_[target[own], lent[0][1]])
+        words = WordView([labelled[i][0] for i in own] + [unlabelled[i][0] for i in lent[0][0]], np.r_[target[own], lent[0][1]])
         page = _newton(np.array([labelled[i][1] for i in own] + [unlabelled[i][1] for i in lent[1][0]], float), np.r_[target[own], lent[1][1]], 1.0)
         model = QualityModel(words, page, np.zeros(3))
         if not unlabelled:
@@ -164,14 +182,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     @F.arrow_udf(FEATURES)
     def features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        kind = pa.struct([("words", pa.list_(pa.int32())), ("page", pa.list_(pa.float32()))])
+        kind = pa.struct([("words", pa.list_(pa.int64())), ("page", pa.list_(pa.float32()))])
         return pa.array([{"words": w, "page": p} for w, p in _pages(texts, sources, langs)], kind)
 
     # At most 16,000 rows, by the limits above.
     rows = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "rejected", features("text", "source", "lang").alias("f")).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).toArrow())
     rejected = rows["rejected"].to_pylist()
-    pages = [(np.array(f["words"], np.int32), np.array(f["page"])) for f in rows["f"].to_pylist()]
+    pages = [(np.array(f["words"], np.int64), np.array(f["page"])) for f in rows["f"].to_pylist()]
     known = [i for i, r in enumerate(rejected) if r is not None]
     return co_train([pages[i] for i in known], np.array([float(rejected[i]) for i in known]),
                     [pages[i] for i, r in enumerate(rejected) if r is None])
