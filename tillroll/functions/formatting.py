@@ -18,5 +18,6 @@ def millions_label(value: Column) -> Column:
     """A money amount in millions with two decimals and ``M``: ``'25.50M'``.
 
     Rounds halves away from zero; NULL stays NULL."""
-    millions = F.round(value.cast(DecimalType(38, 2)) / F.lit(1_000_000), 2)
+    # One rounding only, to whole ten thousands, before the exact division.
+    millions = F.round(value.cast(DecimalType(38, 2)), -4) / F.lit(1_000_000)
     return F.when(value.isNotNull(), F.format_string("%.2fM", millions.cast("double")))

@@ -10,8 +10,9 @@ from pyspark.sql.types import DecimalType
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Money is stored as doubles with two decimals; sums run on this decimal so
-# they are exact and do not depend on how rows are partitioned.
-MONEY = DecimalType(18, 2)
+# they are exact and do not depend on how rows are partitioned.  A value
+# beyond 26 whole digits is an error rather than a missing amount.
+MONEY = DecimalType(28, 2)
 
 
 def _col(c: Column | str) -> Column:
@@ -39,8 +40,9 @@ def whole_number_text_to_long(text: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A money double as an exact two-decimal number."""
-    return _col(c).try_cast(MONEY)
+    """A money double as an exact two-decimal number; NaN and infinities give NULL."""
+    value = _col(c).cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value.cast(MONEY))
 
 
 def exact_money_sum(c: Column | str) -> Column:

@@ -365,12 +365,14 @@ def export_monthly_json(spark, folder):
 
 
 # Streams over appended fact rows
+# A table may be one file or a folder of part files.  Written as a pattern (the braces match just
+# this name), its path is accepted as either; a plain path to a single file is not.
 def _order_stream(spark, folder):
-    return aggregates.fact_stream(spark, folder, FACT_ORDERS, file_glob="fact_orders.parquet")
+    return aggregates.fact_stream(spark, f"{folder}/{{fact_orders}}.parquet", FACT_ORDERS)
 
 
 def _item_stream(spark, folder):
-    return aggregates.fact_stream(spark, folder, FACT_ORDER_ITEMS, file_glob="fact_order_items.parquet")
+    return aggregates.fact_stream(spark, f"{folder}/{{fact_order_items}}.parquet", FACT_ORDER_ITEMS)
 
 
 def stream_monthly_revenue(spark, folder):

@@ -62,7 +62,7 @@ def monthly_revenue_columns(parts: DataFrame) -> DataFrame:
         "total_orders",
         F.col("revenue_exact").cast("double").alias("revenue"),
         F.try_divide(F.col("revenue_exact").cast("double"), F.col("priced_orders").cast("double")).alias("avg_order_value"),
-        F.round(F.col("revenue_exact").cast(EXACT) / F.lit(1_000_000), 2).cast("double").alias("revenue_millions"),
+        (F.round(F.col("revenue_exact").cast(DecimalType(38, 2)), -4) / F.lit(1_000_000)).cast("double").alias("revenue_millions"),
     ).orderBy("order_yyyymm")
 
 
@@ -134,11 +134,12 @@ def revenue_mom(monthly: DataFrame) -> DataFrame:
 
 def category_parts() -> list[Column]:
     """Mergeable per-category measures: exact revenue, units, and the sum and
-    count of non-NULL unit prices (their ratio is the unweighted mean)."""
+    count of non-NULL unit prices (their ratio is the unweighted mean).  Unit
+    prices may have fractions of a cent, so they are summed as stored."""
     return [
         exact_money_sum("line_total").alias("revenue_exact"),
         F.sum("quantity").alias("units"),
-        exact_money_sum("unit_price").alias("price_sum"),
+        F.sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("priced_rows"),
     ]
 
@@ -202,7 +203,7 @@ SELECT order_year::INTEGER AS order_year, order_month::INTEGER AS order_month,
        count(*) AS orders,
        sum(order_total::DECIMAL(18,2))::DOUBLE AS raw_revenue,
        CASE WHEN sum(order_total) IS NOT NULL
-            THEN printf('%.2fM', round(sum(order_total::DECIMAL(18,2)) / 1000000, 2)::DOUBLE) END AS revenue_millions,
+            THEN printf('%.2fM', round(sum(order_total::DECIMAL(18,2)), -4)::DOUBLE / 1000000) END AS revenue_millions,
        round(sum(order_total::DECIMAL(18,2))::DECIMAL(38,12) / count(order_total), 2)::DOUBLE AS avg_order_value
 FROM fact_orders GROUP BY order_year, order_month
 """
@@ -214,7 +215,7 @@ SELECT order_year::INTEGER AS order_year, order_month::INTEGER AS order_month,
        count(DISTINCT order_id) AS total_orders,
        sum(order_total::DECIMAL(18,2))::DOUBLE AS revenue,
        avg(order_total) AS avg_order_value,
-       round(sum(order_total::DECIMAL(18,2)) / 1000000, 2)::DOUBLE AS revenue_millions
+       round(sum(order_total::DECIMAL(18,2)), -4)::DOUBLE / 1000000 AS revenue_millions
 FROM fact_orders GROUP BY order_year, order_month
 """
 

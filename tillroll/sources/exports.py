@@ -16,9 +16,16 @@ CSV_OPTIONS = {
     "quoteAll": "true",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
+    # Quotes are doubled and outer spaces stay.
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "",
 }
+# NULL and empty text are both written as an empty field.  Reading takes it as
+# empty text in text columns, which the reports use for "no value", else as NULL.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\u0000"}
 
 
 def export_report_csv(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -31,7 +38,7 @@ def export_report_csv(spark: SparkSession, reports: Mapping[str, DataFrame], fol
         target = f"{folder.rstrip('/')}/{name}"
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
         counts.append(
-            spark.read.option("header", "true").csv(target).agg(F.count(F.lit(1)).alias("rows")).select(
+            spark.read.options(**CSV_READ_OPTIONS).csv(target).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("report"), "rows"
             )
         )
@@ -43,7 +50,7 @@ def export_report_csv(spark: SparkSession, reports: Mapping[str, DataFrame], fol
 
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads an exported report back under its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"

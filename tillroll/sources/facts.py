@@ -20,6 +20,8 @@ from tillroll.functions.calendar import yyyymm
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS, PARTITION_COLUMNS
 
 MONTH = list(PARTITION_COLUMNS)
+# Tables registered in this process by folder; a write to the folder refreshes them.
+_registered: dict[str, set[str]] = {}
 
 
 def partition_counts(df: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
         .partitionBy(*MONTH)
         .parquet(path)
     )
+    names = _registered.get(path.rstrip("/"), ())
+    refresh_fact_tables(df.sparkSession, [name for name in names if df.sparkSession.catalog.tableExists(name)])
 
 
 def write_partitioned_facts(df: DataFrame, path: str) -> DataFrame:
@@ -99,7 +103,11 @@ def _ddl(schema: StructType) -> str:
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by=()) -> None:
     """Registers the Parquet folder ``path`` as table ``name`` with a known
-    schema, replacing an earlier registration of that name (files stay)."""
+    schema, replacing an earlier registration of that name (files stay).
+
+    A managed table of that name is an error, as dropping it would delete its files."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE `{name}` ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{path}'")
@@ -111,6 +119,7 @@ def register_fact_tables(spark: SparkSession, locations: Mapping[str, tuple[str,
     for name, (path, schema) in locations.items():
         register_table(spark, name, path, schema, MONTH)
         spark.catalog.recoverPartitions(name)
+        _registered.setdefault(path.rstrip("/"), set()).add(name)
 
 
 def refresh_fact_tables(spark: SparkSession, names) -> None:
