@@ -34,7 +34,7 @@ LEAST_PAGES = 4
 STEMS = (4, 5, 6)
 MARKS = ".,;:!?\"'()[]{}*%$&#|<>"
 PAGE_FEATURES = 96  # ten measures, then hashed source and language
-FEATURES = "struct<words:array<bigint>,page:array<float>>"
+FEATURES = "struct<words:array<int>,page:array<float>>"
 
 
 class _WordNumbers(dict):
@@ -44,7 +44,7 @@ class _WordNumbers(dict):
         if len(self) > 100_000:
             self.clear()
         plain = word.strip(MARKS).lower()
-        self[word] = numbers = tuple(crc32(x.encode()) for x in {plain, *(plain[:n] + "-" for n in STEMS if len(plain) > n)})
+        self[word] = numbers = tuple(crc32(x.encode()) - (1 << 31) for x in {plain, *(plain[:n] + "-" for n in STEMS if len(plain) > n)})
         return numbers
 
 
@@ -60,7 +60,7 @@ def read_page(text: str, source: str, lang: str) -> tuple[np.ndarray, np.ndarray
     """(numbers of the distinct words, page measures)."""
     words = text.split()
     vocabulary = set(words)
-    distinct = np.unique(np.fromiter(chain.from_iterable(map(_numbers.__getitem__, vocabulary)), np.int64))
+    distinct = np.unique(np.fromiter(chain.from_iterable(map(_numbers.__getitem__, vocabulary)), np.int32))
     data = np.frombuffer(text.encode(), np.uint8)
     page = np.zeros(PAGE_FEATURES, np.float32)
     lines = text.count("\n") + 1
@@ -96,16 +96,22 @@ class WordView:
     """Logistic regression over the presence of telling words."""
 
     def __init__(self, pages: list[np.ndarray], target: np.ndarray, ridge: float = 1.0, steps: int = 200):
-        row = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-        self.words, column = np.unique(np.concatenate([*pages, np.empty(0, np.int64)]), return_inverse=True)
-        seen, bad = np.bincount(column), np.bincount(column, target[row])
+        # Counts come from sorted copies of the word numbers, and only telling words are placed in rows:
+        # the fit runs on the driver, whose memory is small.
+        none = np.empty(0, np.int32)
+        words, seen = np.unique(np.concatenate([*pages, none]), return_counts=True)
+        words, seen = words[seen >= LEAST_PAGES], seen[seen >= LEAST_PAGES]
+        bad_words, times = np.unique(np.concatenate([*(p for p, t in zip(pages, target) if t), none]), return_counts=True)
+        at = np.searchsorted(bad_words, words)
+        at[at == len(bad_words)] = 0
+        bad = np.where(bad_words[at] == words, times[at], 0) if len(bad_words) else np.zeros(len(words))
         share = target.mean()
         # Their share of rejected pages must be off the average by a chi-square that, over all words
         # tried, chance is unlikely to reach even once.
-        least = 2 * math.log(len(self.words) + 1) + 6
-        telling = (seen >= LEAST_PAGES) & ((bad - seen * share) ** 2 >= least * seen * share * (1 - share))
-        self.words = self.words[telling]
-        row, column = row[telling[column]], (np.cumsum(telling) - 1)[column[telling[column]]]
+        least = 2 * math.log(len(words) + 1) + 6
+        self.words = words[(bad - seen * share) ** 2 >= least * seen * share * (1 - share)]
+        places = [self.places(page) for page in pages]
+        row, column = np.repeat(np.arange(len(pages)), list(map(len, places))), np.concatenate([*places, np.empty(0, np.int64)])
         weights, travelled = np.zeros(len(self.words) + 1), np.full(len(self.words) + 1, 1e-6)
         for _ in range(steps):
             error = _chance(np.bincount(row, weights[column], len(pages)) + weights[-1]) - target
@@ -114,11 +120,16 @@ class WordView:
             weights -= 0.5 * slope / np.sqrt(travelled)
         self.weights = weights
 
-    def margin(self, words: np.ndarray) -> float:
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Places of a page's telling words in the weights."""
+        if not len(self.words):
+            return np.empty(0, np.int64)
         at = np.searchsorted(self.words, words)
         at[at == len(self.words)] = 0
-        hit = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
-        return self.weights[at[hit]].sum() + self.weights[-1]
+        return at[self.words[at] == words]
+
+    def margin(self, words: np.ndarray) -> float:
+        return self.weights[self.places(words)].sum() + self.weights[-1]
 
 
 @dataclass(frozen=True)
@@ -141,6 +152,16 @@ def _with_offset(margins: np.ndarray) -> np.ndarray:
     return np.c_[np.clip(margins, -15, 15), np.ones(len(margins))]
 
 
+def _surest(chances: np.ndarray, share: float) -> np.ndarray:
+    """Pages that a view is sure of, the surest first, with rejected and kept ones in the labels' proportion.
+
+    One-sided additions would shift the other view's odds."""
+    bad, good = np.flatnonzero(chances > SURE), np.flatnonzero(chances < 1 - SURE)
+    total = min(len(bad) / share, len(good) / (1 - share))
+    order = np.argsort(chances, kind="stable")
+    return np.concatenate([order[:int(total * (1 - share))], order[len(order) - int(total * share):]])
+
+
 def co_train(labelled: list, target: np.ndarray, unlabelled: list) -> QualityModel:
     """Fits both views on four fifths of the labelled pages and the pages that the other view is sure of.
 
@@ -159,7 +180,7 @@ def co_train(labelled: list, target: np.ndarray, unlabelled: list) -> QualityMod
         if not unlabelled:
             break
         chances = _chance(model.margins(unlabelled))
-        sure = [np.flatnonzero((c > SURE) | (c < 1 - SURE)) for c in chances.T]
+        sure = [_surest(c, target[own].mean()) for c in chances.T]
         lent = [(sure[1], (chances[sure[1], 1] > 0.5).astype(float)), (sure[0], (chances[sure[0], 0] > 0.5).astype(float))]
     check = np.flatnonzero(held)
     margins = model.margins([labelled[i] for i in check])
@@ -182,14 +203,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     @F.arrow_udf(FEATURES)
     def features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        kind = pa.struct([("words", pa.list_(pa.int64())), ("page", pa.list_(pa.float32()))])
+        kind = pa.struct([("words", pa.list_(pa.int32())), ("page", pa.list_(pa.float32()))])
         return pa.array([{"words": w, "page": p} for w, p in _pages(texts, sources, langs)], kind)
 
     # At most 16,000 rows, by the limits above.
     rows = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "rejected", features("text", "source", "lang").alias("f")).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).toArrow())
+            .select("doc_id", "rejected", features("text", "source", "lang").alias("f")).dropDuplicates(["doc_id"])
+            .orderBy(F.xxhash64("doc_id")).select("rejected", "f.words", "f.page").toArrow())
     rejected = rows["rejected"].to_pylist()
-    pages = [(np.array(f["words"], np.int64), np.array(f["page"])) for f in rows["f"].to_pylist()]
+    # Views into Arrow's buffers, as lists of Python numbers would take ten times the memory.
+    pages = [(words.values.to_numpy(), page.values.to_numpy()) for words, page in zip(rows["words"], rows["page"])]
     known = [i for i, r in enumerate(rejected) if r is not None]
     return co_train([pages[i] for i in known], np.array([float(rejected[i]) for i in known]),
                     [pages[i] for i, r in enumerate(rejected) if r is None])
