@@ -27,7 +27,7 @@ from tillroll.llm.common import stored
 MAX_LABELLED = 12_000
 MAX_UNLABELLED = 4_000
 ROUNDS = 3
-SURE = 0.97
+SURE = 0.99
 # Words carry weight if they are in so many of the fitted pages.
 LEAST_PAGES = 4
 # Lengths of word beginnings that count as words of their own.
