@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries kept in each memory of a worker before it starts afresh.
-MEMORY = 200_000
+MEMORY = 400_000
 DECODE_CHUNK = 4096
+BYTES = [bytes((byte,)) for byte in range(256)]
 
 
 class MergeTransducer:
@@ -44,6 +45,7 @@ class MergeTransducer:
         self.memory = memory
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self.neighbours: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
@@ -53,46 +55,69 @@ class MergeTransducer:
         self.states = [start]
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """The definition: join the neighbours of lowest rank until none join."""
+    def merge(self, data: bytes, until: int = 1) -> list[int]:
+        """The definition: join the neighbours of lowest rank until none join, or ``until`` parts are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             best, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if best == len(self.ranks):
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
 
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; None for a single byte."""
+        if token not in self.halves:
+            data = self.tokens[token]
+            self.halves[token] = tuple(self.merge(data, 2)) if len(data) > 1 else None
+        return self.halves[token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the joint bytes of two tokens gives these two.
+
+        Takes their merges back, latest first, and looks at the parts that touch:
+        they must not merge with each other before the next merge takes one away."""
+        limit = len(self.ranks)
+        while self.ranks.get(self.tokens[left] + self.tokens[right], limit) >= limit:
+            of_left, of_right = self._halves(left), self._halves(right)
+            if of_left and (not of_right or left > right):
+                limit, left = left, of_left[1]
+            elif of_right:  # of equal merges the left one comes first, so here a tie joins the parts
+                limit, right = right + 1, of_right[0]
+            else:
+                return True
+        return False
+
     def may_follow(self, last: int | None, token: int) -> bool:
         known = self.neighbours.get((last, token))
         if known is None:
-            before = b"" if last is None else self.tokens[last]
-            known = self.merge(before + self.tokens[token]) == [token] if last is None else \
-                self.merge(before + self.tokens[token]) == [last, token]
+            known = self.merge(self.tokens[token]) == [token] if last is None else self._stay_apart(last, token)
             if len(self.neighbours) >= self.memory:
                 self.neighbours.clear()
             self.neighbours[last, token] = known
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses = []
+        guesses, read = [], BYTES[byte]
         for last, begun, held in self.states[state]:
-            grown = begun + bytes((byte,))
+            grown = begun + read
             if grown in self.beginnings:
                 guesses.append((last, grown, held))
             token = self.ranks.get(grown)
             if token is not None and self.may_follow(last, token):
                 guesses.append((token, b"", (*held, token)))
-        shortest = min(len(held) for _, _, held in guesses)
-        agreed = 0
-        while agreed < shortest and len({held[agreed] for _, _, held in guesses}) == 1:
-            agreed += 1
-        emitted = guesses[0][2][:agreed]
-        target = tuple((last, begun, held[agreed:]) for last, begun, held in guesses)
-        if target not in self.numbers:
-            self.numbers[target] = len(self.states)
+        emitted = guesses[0][2]
+        for _, _, held in guesses:
+            while emitted != held[:len(emitted)]:
+                emitted = emitted[:-1]
+        if emitted:
+            guesses = [(last, begun, held[len(emitted):]) for last, begun, held in guesses]
+        target = tuple(guesses)
+        number = self.numbers.get(target)
+        if number is None:
+            number = self.numbers[target] = len(self.states)
             self.states.append(target)
-        step = self.steps[state << 8 | byte] = self.numbers[target], emitted
+        step = self.steps[state << 8 | byte] = number, emitted
         return step
 
     def encode(self, data: bytes) -> list[int]:
