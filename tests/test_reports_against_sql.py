@@ -4,7 +4,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tillroll import jobs
-from tillroll.operators import customers, sales, staging
+from tillroll.operators import baskets, customers, loads, sales, staging
 
 CASES = {
     "stage_orders": staging.STAGE_ORDERS_SQL,
@@ -30,6 +30,9 @@ CASES = {
     "churn_backward": customers.CHURN_BACKWARD_SQL,
     "customer_lifetime_summary": customers.CUSTOMER_LIFETIME_SUMMARY_SQL,
     "customer_country_spread": customers.CUSTOMER_COUNTRY_SPREAD_SQL,
+    "refund_rate_monthly": loads.REFUND_RATE_MONTHLY_SQL,
+    "dedupe_fact_order_items": loads.DEDUPE_FACT_ORDER_ITEMS_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import customers, flatten, quality, sales
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
-from tillroll.sources import landing
+from tillroll.sources import facts, landing
 from tillroll.streaming import aggregates
 from tillroll.streaming import files as file_streams
 
@@ -110,3 +110,23 @@ def test_landing_stream_restart(spark, tmp_path):
     # The stream and the batch flattening agree on the documents read back.
     docs = landing.read_documents_with_extras(landing.read_landing_files(spark, landing_dir))
     assert flatten.build_fact_orders(docs).count() == len(stored)
+
+
+def test_stream_adds_to_stored_rows_once(spark, sf001, tmp_path):
+    stored = spark.read.parquet(f"{sf001}/fact_orders.parquet").select(*FACT_ORDERS.fieldNames())
+    orders_path, items_path, landing_dir = (str(tmp_path / n) for n in ("orders", "items", "landing"))
+    facts.write_partitioned_facts(stored, orders_path)
+    # An order made up for the test.
+    order = {"order_id": "NEW", "order_timestamp": "2024-03-05T10:00:00Z", "items": [{"product_id": "P", "quantity": 1}]}
+    write_landing(landing_dir, "orders_2024_03_new.json", json.dumps([order]), 1_710_000_000)
+    checkpoint = tmp_path / "ck"
+
+    def run():
+        file_streams.ingest_order_stream(spark, landing_dir, orders_path, items_path, str(checkpoint))
+        return spark.read.parquet(orders_path).count(), spark.read.parquet(items_path).count()
+
+    assert run() == (stored.count() + 1, 1)
+    # Without the note that it ended, the batch is repeated at the next start.
+    for name in ("0", ".0.crc"):
+        (checkpoint / "facts" / "commits" / name).unlink(missing_ok=True)
+    assert run() == (stored.count() + 1, 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, customers, dashboard, documents, flatten, quality, sales, staging
+from tillroll.operators import audits, baskets, customers, dashboard, documents, flatten, loads, quality, sales, staging
 from tillroll.plans import ingest, marts, refresh
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
 from tillroll.session import new_run_folder
@@ -421,3 +421,15 @@ def lookup_resolution(spark, folder):
 
 def customer_country_spread(spark, folder):
     return customers.customer_country_spread(_orders(spark, folder))
+
+
+def refund_rate_monthly(spark, folder):
+    return loads.refund_rate_monthly(load_table(spark, folder, "order_loads"))
+
+
+def dedupe_fact_order_items(spark, folder):
+    return loads.dedupe_fact_order_items(_items(spark, folder), _orders(spark, folder))
+
+
+def products_bought_together(spark, folder):
+    return baskets.products_bought_together(_items(spark, folder))

@@ -35,18 +35,61 @@ def partition_counts(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(counts)
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
+def _store(df: DataFrame, path: str, mode: str, replaces: str = "dynamic") -> None:
     (
         df.withColumn("order_year", F.col("order_year").cast("int"))
         .withColumn("order_month", F.col("order_month").cast("int"))
         .hint("rebalance", *MONTH)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", replaces)
         .partitionBy(*MONTH)
         .parquet(path)
     )
+
+
+def _refresh_registered(spark: SparkSession, path: str) -> None:
     names = _registered.get(path.rstrip("/"), ())
-    refresh_fact_tables(df.sparkSession, [name for name in names if df.sparkSession.catalog.tableExists(name)])
+    refresh_fact_tables(spark, [name for name in names if spark.catalog.tableExists(name)])
+
+
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    _store(df, path, mode)
+    _refresh_registered(df.sparkSession, path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _move_files(spark: SparkSession, staged: str, path: str) -> None:
+    """Moves the data files under ``staged`` to the same months under ``path``."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source = new_path(staged)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(source).toString()
+    listing, found = fs.listFiles(source, True), []
+    while listing.hasNext():
+        found.append(listing.next().getPath())
+    for file in found:
+        if file.getName().startswith("part-"):
+            target = new_path(path.rstrip("/") + file.toString()[len(root):])
+            fs.mkdirs(target.getParent())
+            if not fs.rename(file, target):
+                raise OSError(f"could not move {file.toString()} to {target.toString()}")
+
+
+def append_once(df: DataFrame, path: str, staged: str) -> None:
+    """Appends ``df`` under ``path`` by month, once for each ``staged`` folder.
+
+    Rows are first written to ``staged``, which must lie on the same file system,
+    then their files move into the months.  A repeated call with the same folder
+    goes on where the first one stopped: files that moved are not written again."""
+    spark = df.sparkSession
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        _store(df, staged, "overwrite", replaces="static")
+    _move_files(spark, staged, path)
+    _refresh_registered(spark, path)
 
 
 def write_partitioned_facts(df: DataFrame, path: str) -> DataFrame:
