@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tillroll.__main__ import main
 from tillroll.operators import customers, flatten, quality, sales
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
 from tillroll.sources import facts, landing
@@ -130,3 +131,15 @@ def test_stream_adds_to_stored_rows_once(spark, sf001, tmp_path):
     for name in ("0", ".0.crc"):
         (checkpoint / "facts" / "commits" / name).unlink(missing_ok=True)
     assert run() == (stored.count() + 1, 1)
+
+
+def test_landing_folder_command_adds_new_files_only(spark, tmp_path):
+    # Orders made up for the test; the second file is older than the first by months.
+    order = {"order_id": "A", "order_timestamp": "2024-03-05T10:00:00Z", "items": []}
+    landing_dir, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    for name, time in (("a.json", 1_720_000_000), ("late_copy.json", 1_700_000_000)):
+        write_landing(landing_dir, name, json.dumps([order]), time)
+        main(["ingest_landing_folder", landing_dir, target])
+    assert spark.read.parquet(f"{target}/fact_orders").count() == 2
+    report = file_streams.ingest_landing_folder(spark, landing_dir, target)
+    assert sorted(map(tuple, report.collect())) == [("shop/a.json", "ok", 1, 1), ("shop/late_copy.json", "ok", 1, 1)]

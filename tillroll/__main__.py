@@ -2,6 +2,10 @@
 
     python -m tillroll monthly_revenue /data/tables
     python -m tillroll churn_forward /data/tables --output /data/reports/churn --format parquet
+
+or load the new files of a landing folder into both fact tables under a target folder:
+
+    python -m tillroll ingest_landing_folder /data/landing /data/facts
 """
 
 from __future__ import annotations
@@ -10,6 +14,9 @@ import argparse
 
 from tillroll import jobs
 from tillroll.session import build_session
+from tillroll.streaming.files import ingest_landing_folder
+
+INGEST = "ingest_landing_folder"
 
 
 def job_names() -> list[str]:
@@ -21,15 +28,21 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description="Run a tillroll job over a folder of Parquet tables.")
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables", help="folder holding <table>.parquet files")
+    parser.add_argument("job", choices=[*job_names(), INGEST])
+    parser.add_argument("tables", help=f"folder holding <table>.parquet files; for {INGEST}, the landing folder")
+    parser.add_argument("target", nargs="?", help=f"for {INGEST}: folder of both fact tables")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=50, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if (args.job == INGEST) != bool(args.target):
+        parser.error(f"{INGEST} needs a target folder, and only it takes one")
 
     spark = build_session()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    if args.job == INGEST:
+        result = ingest_landing_folder(spark, args.tables, args.target)
+    else:
+        result = getattr(jobs, args.job)(spark, args.tables)
     if args.output:
         result.write.mode("overwrite").format(args.format).option("header", "true").save(args.output)
     else:

@@ -19,7 +19,8 @@ CUSTOMER = "customer_customer_id"
 MONTH = ("order_year", "order_month")
 # Relative standard deviation of the approximate distinct counts: 0.5 %,
 # so a 2 % error is four standard deviations away.
-APPROX_RSD = 0.005
+# Sketches of 2^16 registers: a standard error of about 0.4 %, and nearly exact for small groups.
+SKETCH_SIZE = 16
 
 
 def customer_months(fact_orders: DataFrame, keep_null_customer: bool = False) -> DataFrame:
@@ -53,18 +54,22 @@ def monthly_active_customers(fact_orders: DataFrame) -> DataFrame:
     ).orderBy("order_yyyymm")
 
 
+def _estimated_distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE)).cast("double")
+
+
 def approx_monthly_active_customers(fact_orders: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per month: one sketch per
+    """HyperLogLog estimate of distinct customers per month: one sketch per
     month merged across tasks, no shuffle of customer ids."""
     return fact_orders.groupBy(*MONTH).agg(
-        F.approx_count_distinct(CUSTOMER, APPROX_RSD).cast("double").alias("approx_active_customers")
+        _estimated_distinct(CUSTOMER).alias("approx_active_customers")
     ).select(yyyymm(*MONTH).alias("order_yyyymm"), "approx_active_customers").orderBy("order_yyyymm")
 
 
 def approx_monthly_orders(fact_orders: DataFrame) -> DataFrame:
     """Estimated distinct orders and exact revenue per month."""
     return fact_orders.groupBy(*MONTH).agg(
-        F.approx_count_distinct("order_id", APPROX_RSD).cast("double").alias("approx_total_orders"),
+        _estimated_distinct("order_id").alias("approx_total_orders"),
         exact_money_sum("order_total").cast("double").alias("revenue"),
     ).select(yyyymm(*MONTH).alias("order_yyyymm"), "approx_total_orders", "revenue").orderBy("order_yyyymm")
 
@@ -85,7 +90,7 @@ def engagement_by_country(fact_orders: DataFrame) -> DataFrame:
 
 def approx_engagement_by_country(fact_orders: DataFrame) -> DataFrame:
     return _engagement(
-        fact_orders, F.approx_count_distinct(CUSTOMER, APPROX_RSD).cast("double"), "approx_active_customers"
+        fact_orders, _estimated_distinct(CUSTOMER), "approx_active_customers"
     )
 
 
