@@ -1,8 +1,9 @@
 """Benchmark decontamination by templates.
 
-Texts are brought into a template form: numbers, units after numbers, and names
-(capitalised words inside a sentence) become typed placeholders, the rest is
-lower-cased words.  Hashes of eight-word windows of that form are joined with
+Texts are brought into a template form: numbers, units after numbers, and
+capitalised words become typed placeholders, the rest is lower-cased words.  A
+capitalised word counts as a name wherever it stands, since names start sentences
+too, and an item must have the same form whatever precedes it in a document.  Hashes of eight-word windows of that form are joined with
 those of the benchmark, so a question is found again after its names and
 numbers were changed.  Matches on one alignment are then checked for slot
 consistency: a value of the benchmark item must turn into one and the same
@@ -34,7 +35,7 @@ UNITS = (
 def template_words(text: Column) -> Column:
     """Words of the template form; placeholders keep their value behind the mark and type."""
     marked = F.regexp_replace(text, r"[\x01\s]+", " ")
-    marked = F.regexp_replace(marked, r"\p{Lu}(?<=[\p{L}\p{N},;)] .)[\p{L}\p{N}]*", f"{MARK}p$0")
+    marked = F.regexp_replace(marked, r"\p{Lu}(?<![\p{L}\p{N}].)[\p{L}\p{N}]*", f"{MARK}p$0")
     marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])\d+(?:[.,:/]\d+)*", f" {MARK}n$0 ")
     marked = F.regexp_replace(F.lower(marked), rf"({MARK}n\S+) +({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {MARK}u$2")
     return F.split(F.trim(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{MARK}]+", " ")), " ")
