@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, decontaminate, fingerprints, language_model, near_duplicates, quality, repeated_lines, secrets, shards
+from tillroll.llm import (
+    bpe, chat, decontaminate, fingerprints, infill, language_model, near_duplicates, personal_data, quality, repeated_lines, resampling,
+    secrets, shards,
+)
 from tillroll.session import new_run_folder
 from tillroll.tables import load_table
 
@@ -108,3 +111,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs, load_table(spark, folder, "labels"))
     scores = quality.quality_scores(model, F.col("text"), F.col("source"), F.col("lang"))
     return docs.select("doc_id", scores.alias("s")).select("doc_id", "s.*", (F.col("s.reject_chance") < 0.5).alias("keep"))
+
+
+def document_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document towards the benchmark's words, and the rank of the tenth that is drawn by it."""
+    docs = load_table(spark, folder, "documents")
+    gains = resampling.corpus_gains(docs, load_table(spark, folder, "benchmark"))
+    return resampling.rank_documents(docs, gains, percent=10, seed=2024)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts by pattern kind, a digest of the pattern
+    matches, and all spans as ``kind:start:end``, comma-joined."""
+    docs = load_table(spark, folder, "documents")
+    field = personal_data.fit_field(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), field).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        _sha256(listed(F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS)))).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, with digests of the output and of the text restored from it."""
+    docs = load_table(spark, folder, "documents")
+    made = docs.select("doc_id", infill.infill_example(F.col("text"), F.col("doc_id"), seed=7).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                       _sha256(infill.restore_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
