@@ -174,9 +174,16 @@ def test_repeated_mentions_take_the_label_of_the_match(records):
     docs, text = records
     field = personal_data.fit_field(docs)
     found = [(kind, text[a:b]) for kind, a, b in personal_data.find_personal_data(text, field, 0.8)]
-    assert found == [("phone", "+1 (177) 555-2849"), ("linked_phone", "177) 555-2849"), ("linked_email", "user.9"), ("email", "user.9@mail.example")]
+    assert found == [("phone", "+1 (177) 555-2849"), ("likely_phone", "(177) 555-2849"), ("likely_email", "user.9"), ("email", "user.9@mail.example")]
     spans = {r.doc_id: r.s for r in docs.select("doc_id", personal_data.personal_spans(F.col("text"), field).alias("s")).collect()}
-    assert all(not any(s.kind.startswith("linked") for s in spans[i]) for i in spans if i != 900)
+    assert all(not any(s.kind.startswith("likely") for s in spans[i]) for i in spans if i != 900)
+
+
+def test_numbers_that_run_into_each_other_are_told_apart(records):
+    field = personal_data.fit_field(records[0])
+    text = "so +1 (177) 555-2849 4111111111111111 and +1 (177) 555-2849 4111111111111112."  # made up; the last check digit is wrong
+    found = [(kind, text[a:b]) for kind, a, b in personal_data.find_personal_data(text, field, 0.8)]
+    assert found == [("likely_phone", "+1 (177) 555-2849"), ("likely_card", "4111111111111111"), ("likely_phone", "+1 (177) 555-2849")]
 
 
 def test_messages_give_exact_marginals_on_a_tree():

@@ -2,11 +2,12 @@
 of the same person's data that no pattern catches.
 
 A skip-chain conditional random field labels all mentions of a document at once:
-long numbers, and words that look like the account name of a mail address.
+long numbers, and words that are the account name of a mail address in the text.
 Neighbouring mentions share a potential, and so do mentions that repeat or
 resemble each other, however far apart they stand.  Pattern matches are given; messages
 passed along these links a few times carry their labels to the rest.  So a phone number
-is found again where it lacks its country code.
+is found again where it lacks its country code, and a card number where it
+follows another number so closely that the patterns take both for one.
 
 The potentials are estimated piece by piece from counts over the whole corpus,
 where pattern matches serve as labels.  Mentions that resemble a match without being one
@@ -30,7 +31,7 @@ from tillroll.llm.common import slices
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-FOUND = tuple(f"linked_{kind}" for kind in KINDS)  # kinds of the mentions that the field adds
+FOUND = tuple(f"likely_{kind}" for kind in KINDS)  # kinds of the mentions that the field adds
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 NUMBERS = re.compile(r"[0-9]+(?:[\x20().-]{1,3}[0-9]+)*")  # holds every card number and IP address whole
@@ -40,6 +41,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 ACCOUNT = re.compile(r"[A-Za-z0-9%+-]+(?:[._][A-Za-z0-9%+-]+)+")
+UNBROKEN = re.compile(r"[0-9]{12,}")
 NO_DIGIT = re.compile(r"[^0-9]+")
 
 LEAST_DIGITS = 7  # of a number that may be personal, and of the ending by which numbers resemble each other
@@ -97,6 +99,28 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
     return sorted(found), numbers
 
 
+def _parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A span of numbers, cut around those of 12 and more digits in one piece."""
+    cuts = [start, *(at for m in UNBROKEN.finditer(text, start, end) for at in m.span()), end]
+    for a, b in zip(cuts, cuts[1:]):
+        while a < b and not text[a].isdigit():
+            a += 1
+        while a < b and not text[b - 1].isdigit():
+            b -= 1
+        if a < b:
+            while a > 0 and text[a - 1] in "(+":
+                a -= 1
+            yield a, b
+
+
+def _features(text: str, start: int, end: int, digits: str) -> tuple[str, ...]:
+    """What tells labels apart: number of digits, marks, letters around, and the check digit."""
+    inside = text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
+    check = passes_luhn(digits) if 12 <= len(digits) <= 19 else "none"
+    marks = "".join(sorted(set(text[start:end]) & set(" ().-+@")))
+    return f"digits {min(len(digits), 20)}", f"marks {marks}", f"inside a word {inside}", f"check {check}"
+
+
 @dataclass
 class Mentions:
     """Mentions of one text: spans, labels where a pattern gives one (else -1),
@@ -104,14 +128,14 @@ class Mentions:
 
     spans: list[tuple[int, int]]
     labels: list[int]
-    features: list[tuple[str, str]]
+    features: list[tuple[str, ...]]
     links: list[tuple[int, int, bool]]
 
 
 def find_mentions(text: str, found: list[tuple[int, int, int]], numbers: list[tuple[int, int]]) -> Mentions:
     """The graph of a text.  Each mention is linked to the one before it and to the
     first that resembles it, so links grow with mentions, not with their square."""
-    free = [(start, end, False) for start, end in numbers]
+    free = [(start, end, False) for span in numbers for start, end in _parts(text, *span)]
     accounts = {text[start:end].partition("@")[0].lower() for start, kind, end in found if kind == 0}
     if accounts:
         free += [(*m.span(), True) for m in ACCOUNT.finditer(text) if m[0].lower() in accounts]
@@ -133,7 +157,7 @@ def find_mentions(text: str, found: list[tuple[int, int, int]], numbers: list[tu
         at = len(spans)
         spans.append((start, end))
         labels.append(kind)
-        features.append((f"digits {min(len(digits), 20)}", "marks " + "".join(sorted(set(mention) & set(" ().-+@")))))
+        features.append(_features(text, start, end, digits))
         if at and start - spans[at - 1][1] <= NEAR:
             links.append((at - 1, at, False))
         key = account or digits[-LEAST_DIGITS:]
@@ -171,7 +195,8 @@ def fit_field(docs: DataFrame) -> Field:
     """Estimates the potentials from all texts of ``docs``.
 
     Each task adds up its own counts.  Features are few by design (digit counts up to
-    20 and sets of seven marks), so a few thousand short rows at most reach the driver.
+    20, sets of seven marks, two answers), so about a thousand short rows at most
+    reach the driver.
     An empty table gives potentials that rest on the assumed counts alone."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,14 +261,12 @@ def find_personal_data(text: str, field: Field, sure: float) -> list[tuple[str,
     mentions that the field labels with a chance of at least ``sure``."""
     found, numbers = pattern_spans(text)
     spans = [(start, kind, end) for start, kind, end in found]
-    if found:  # labels spread from matches; a text without any has nothing to add
-        mentions = find_mentions(text, found, numbers)
-        if -1 in mentions.labels:
-            chances = label_mentions(mentions, field)
-            for (start, end), label, chance in zip(mentions.spans, mentions.labels, chances):
-                best = int(chance.argmax())
-                if label < 0 and best != OTHER and chance[best] >= sure:
-                    spans.append((start, len(KINDS) + best, end))
+    mentions = find_mentions(text, found, numbers) if found or numbers else None
+    if mentions and -1 in mentions.labels:
+        for (start, end), label, chance in zip(mentions.spans, mentions.labels, label_mentions(mentions, field)):
+            best = int(chance.argmax())
+            if label < 0 and best != OTHER and chance[best] >= sure:
+                spans.append((start, len(KINDS) + best, end))
     names = KINDS + FOUND
     return [(names[kind], start, end) for start, kind, end in sorted(spans)]
 
