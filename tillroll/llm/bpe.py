@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,10 +32,13 @@ from pyspark.sql import functions as F
 # The split pattern published with the rank files: contractions, words,
 # numbers and other marks with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts whose characters the faster standard module sorts alike.
+QUICK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
-# Entries kept in each memory of a worker before it starts afresh.
-MEMORY = 400_000
-DECODE_CHUNK = 4096
+# Steps of the transducer that a worker keeps, about 500 bytes each with their states.  It keeps twice
+# as many pieces of text and four times as many pairs of neighbours, which take less room.
+MEMORY = 150_000
+DECODE_CHUNK = 1 << 16
 BYTES = [bytes((byte,)) for byte in range(256)]
 
 
@@ -46,7 +51,7 @@ class MergeTransducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.neighbours: dict[tuple[int | None, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -89,27 +94,30 @@ class MergeTransducer:
         return False
 
     def may_follow(self, last: int | None, token: int) -> bool:
-        known = self.neighbours.get((last, token))
+        pair = token if last is None else last + 1 << 32 | token
+        known = self.neighbours.get(pair)
         if known is None:
             known = self.merge(self.tokens[token]) == [token] if last is None else self._stay_apart(last, token)
-            if len(self.neighbours) >= self.memory:
+            if len(self.neighbours) >= 4 * self.memory:
                 self.neighbours.clear()
-            self.neighbours[last, token] = known
+            self.neighbours[pair] = known
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         guesses, read = [], BYTES[byte]
+        beginnings, ranks = self.beginnings, self.ranks
         for last, begun, held in self.states[state]:
             grown = begun + read
-            if grown in self.beginnings:
+            if grown in beginnings:
                 guesses.append((last, grown, held))
-            token = self.ranks.get(grown)
+            token = ranks.get(grown)
             if token is not None and self.may_follow(last, token):
                 guesses.append((token, b"", (*held, token)))
         emitted = guesses[0][2]
-        for _, _, held in guesses:
-            while emitted != held[:len(emitted)]:
-                emitted = emitted[:-1]
+        if emitted:
+            for _, _, held in guesses:
+                while emitted != held[:len(emitted)]:
+                    emitted = emitted[:-1]
         if emitted:
             guesses = [(last, begun, held[len(emitted):]) for last, begun, held in guesses]
         target = tuple(guesses)
@@ -142,48 +150,89 @@ class MergeTransducer:
 
 
 class _Pieces(dict):
-    """Remembers the ids of short pieces of text; rare long ones are encoded each time."""
+    """Remembers the ids of short pieces of text, packed as 32-bit numbers; long ones are encoded each time.
+
+    When it is full, pieces that were not met again since the last time go."""
 
     def __init__(self, transducer: MergeTransducer):
         super().__init__()
         self.transducer = transducer
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.transducer.encode(piece.encode())
-        if len(piece) <= 64:
-            if len(self) >= self.transducer.memory:
-                self.clear()
-            self[piece] = ids
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+            if len(piece) > 64:
+                return ids
+        if len(self) >= self.transducer.memory:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _unlike() -> re.Pattern:
+    """Characters that the two modules for regular expressions sort differently, and all
+    beyond the first 65,536, which would make this search slow if listed."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    classes = ((r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d"), (r"\s", r"\s"))
+    found = sorted(set().union(*(set(regex.findall(a, every)) ^ set(re.findall(b, every)) for a, b in classes)))
+    return re.compile(f"[{''.join(map(re.escape, found))}\U00010000-\U0010ffff]")
+
+
 class Tokenizer:
     """Text to token ids and back, for one rank file."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.split = regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_quickly = re.compile(QUICK_PATTERN).findall
+        self.unlike = _unlike().search
         self.pieces = _Pieces(MergeTransducer(ranks))
         self.tokens = self.pieces.transducer.tokens
 
+    def encode_packed(self, text: str) -> bytes:
+        """Token ids as 32-bit numbers in a row."""
+        split = self.split if self.unlike(text) else self.split_quickly
+        return b"".join(map(self.pieces.__getitem__, split(text)))
+
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def stream(self, ids: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text of each chunk of ids; a character is held back until its last byte has come."""
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for chunk in ids:
-            yield machine.decode(b"".join(map(self.tokens.__getitem__, chunk)))
-        yield machine.decode(b"", final=True)
+        return stream_text(b"".join(map(self.tokens.__getitem__, chunk)) for chunk in ids)
 
     def decode(self, ids: list[int]) -> str:
         return "".join(self.stream(ids[i:i + DECODE_CHUNK] for i in range(0, len(ids), DECODE_CHUNK)))
 
 
+def stream_text(chunks: Iterable[bytes]) -> Iterator[str]:
+    """Text of chunks of bytes that may end inside a character; broken characters give U+FFFD."""
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in chunks:
+        yield machine.decode(chunk)
+    yield machine.decode(b"", final=True)
+
+
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Reads a rank file: a token in base64 and its rank on each line."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(rank_file: str) -> Tokenizer:
-    """Reads a rank file (base64 token, rank); each worker process keeps it."""
-    with open(rank_file, "rb") as lines:
-        return Tokenizer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    """The tokenizer of a rank file; each worker process keeps it."""
+    return Tokenizer(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=2)
+def load_tokens(rank_file: str) -> pa.Array:
+    """The bytes of each token, at the place of its id; decoding needs nothing else."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
 
 
 def encode_text(text: Column, rank_file: str) -> Column:
@@ -195,15 +244,14 @@ def encode_text(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ends, found = load_tokenizer(rank_file), [0], []
+        tokenizer, found = load_tokenizer(rank_file), []
         for value in texts:
-            ids = np.array(tokenizer.encode(value.as_py() or ""), dtype=np.int32)
-            found.append(ids)
-            ends.append(ends[-1] + len(ids))
-        ids = np.concatenate(found) if found else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            found.append(tokenizer.encode_packed(value.as_py() or ""))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return encode(text)
+    # Spark may repeat a deterministic function wherever its result is used.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rank_file: str) -> Column:
@@ -214,7 +262,19 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(rank_file)
-        return pa.array([tokenizer.decode(row.as_py() or []) for row in rows], pa.string())
+        tokens, texts = load_tokens(rank_file), []
+        for at in range(0, len(rows), 256):
+            part = rows[at:at + 256]
+            found = tokens.take(part.flatten())
+            if found.null_count:
+                raise KeyError("a token id is not in the rank file")
+            _, ends, data = found.buffers()
+            ends = np.frombuffer(ends, np.int32)[found.offset:] if ends else np.zeros(1, np.int32)
+            rows_end = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))
+            begin = ends[0]
+            for end in ends[rows_end]:
+                texts.append("".join(stream_text(data[a:min(a + DECODE_CHUNK, end)].to_pybytes() for a in range(begin, end, DECODE_CHUNK))))
+                begin = end
+        return pa.array(texts, pa.string())
 
     return decode(ids)
