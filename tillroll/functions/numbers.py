@@ -13,6 +13,7 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # they are exact and do not depend on how rows are partitioned.  A value
 # beyond 26 whole digits is an error rather than a missing amount.
 MONEY = DecimalType(28, 2)
+PRICE = DecimalType(28, 10)
 
 
 def _col(c: Column | str) -> Column:
@@ -50,6 +51,13 @@ def exact_money_sum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
+def exact_price_sum(c: Column | str) -> Column:
+    """Sum of unit prices, which may have up to ten decimals; the same in any order of
+    addition, unlike a sum of doubles.  NaN and infinities are left out."""
+    value = _col(c).cast("double")
+    return F.sum(F.when(F.abs(value) < F.lit(float("inf")), value.cast(PRICE)))
+
+
 def exact_money_mean(c: Column | str) -> Column:
     """Mean of the non-NULL values of a money column, as a double."""
     return F.try_divide(F.sum(money(c)).cast("double"), F.count(_col(c)).cast("double"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.calendar import month_start, yyyymm
 from tillroll.functions.formatting import comma_whole_number, millions_label
-from tillroll.functions.numbers import exact_money_sum, money
+from tillroll.functions.numbers import exact_money_sum, exact_price_sum, money
 
 MONTH = ("order_year", "order_month")
 # Wide enough for exact sums of cents and a 12-digit exact mean.
@@ -135,11 +135,11 @@ def revenue_mom(monthly: DataFrame) -> DataFrame:
 def category_parts() -> list[Column]:
     """Mergeable per-category measures: exact revenue, units, and the sum and
     count of non-NULL unit prices (their ratio is the unweighted mean).  Unit
-    prices may have fractions of a cent, so they are summed as stored."""
+    prices may have fractions of a cent, so more decimals are kept for their sum."""
     return [
         exact_money_sum("line_total").alias("revenue_exact"),
         F.sum("quantity").alias("units"),
-        F.sum("unit_price").alias("price_sum"),
+        exact_price_sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("priced_rows"),
     ]
 
