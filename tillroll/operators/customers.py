@@ -240,6 +240,27 @@ def customer_lifetime_summary(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(fact_orders: DataFrame) -> DataFrame:
+    """Share of customers who order again within k months of their first month.
+
+    Customers whose month k is still to come count as long as they can be watched
+    (the Kaplan-Meier estimate), so recent customers do not lower the share.  Each
+    customer is reduced to one number of months before the counts are put in order."""
+    last = fact_orders.agg(F.max(month_index(*MONTH)).alias("last"))
+    own = Window.partitionBy(CUSTOMER).orderBy("month_idx")
+    starts = customer_months(fact_orders).select("month_idx", F.lead("month_idx").over(own).alias("again"), F.row_number().over(own).alias("_n"))
+    watched = starts.where("_n = 1").crossJoin(F.broadcast(last)).select(  # one row
+        (F.coalesce("again", "last") - F.col("month_idx")).alias("months_since_start"), F.col("again").isNotNull().alias("came"))
+    counts = watched.groupBy("months_since_start").agg(F.count("*").alias("leaving"), F.count_if("came").alias("returned"))
+    # From here on one row per number of months.
+    order = Window.orderBy("months_since_start")
+    curve = counts.where("months_since_start > 0").withColumn(
+        "at_risk", F.sum("leaving").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("returned") / F.col("at_risk")).over(order)
+    return curve.withColumn("returned_share", 1 - stay).where("returned > 0").select(
+        F.col("months_since_start").cast("int").alias("months_since_start"), "at_risk", "returned", "returned_share").orderBy("months_since_start")
+
+
 CUSTOMER_MONTH_ACTIVITY_SQL = """
 SELECT customer_customer_id, (order_year * 100 + order_month)::INTEGER AS order_yyyymm,
        make_timestamp(order_year, order_month, 1, 0, 0, 0) AS order_month_start,
@@ -374,3 +395,18 @@ SELECT (order_year * 100 + order_month)::INTEGER AS order_yyyymm, count(*) AS ac
        count(*) FILTER (WHERE countries > 1) / count(*) AS multi_country_share
 FROM c GROUP BY order_year, order_month
 """
+
+REPEAT_PURCHASE_CURVE_SQL = """
+WITH m AS (SELECT DISTINCT customer_customer_id AS c, order_year * 12 + order_month AS m FROM fact_orders WHERE c IS NOT NULL),
+s AS (SELECT c, min(m) AS start FROM m GROUP BY 1),
+r AS (SELECT s.c, start, min(m) AS again FROM s LEFT JOIN m ON m.c = s.c AND m.m > start GROUP BY 1, 2),
+k AS (
+  SELECT k.range AS k, count(*) FILTER (coalesce(again >= start + k.range, true)) AS at_risk,
+         count(*) FILTER (again = start + k.range) AS returned
+  FROM r, range(1, (SELECT max(m) - min(m) + 1 FROM m)) k
+  WHERE start + k.range <= (SELECT max(order_year * 12 + order_month) FROM fact_orders) GROUP BY 1
+)
+SELECT k::INTEGER AS months_since_start, at_risk, returned,
+       1 - (SELECT product(1 - b.returned / b.at_risk) FROM k b WHERE b.k <= a.k) AS returned_share
+FROM k a WHERE returned > 0
+"""
