@@ -32,6 +32,7 @@ CASES = {
     "customer_country_spread": customers.CUSTOMER_COUNTRY_SPREAD_SQL,
     "refund_rate_monthly": loads.REFUND_RATE_MONTHLY_SQL,
     "dedupe_fact_order_items": loads.DEDUPE_FACT_ORDER_ITEMS_SQL,
+    "monthly_revenue_as_known": loads.MONTHLY_REVENUE_AS_KNOWN_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, baskets, customers, dashboard, documents, flatten, loads, quality, sales, staging
-from tillroll.plans import ingest, marts, refresh
+from tillroll.operators import (
+    audits, baskets, churn_risk, customers, dashboard, documents, flatten, loads, quality, sales, shifts, staging,
+)
+from tillroll.plans import ingest, marts, open_schema, refresh
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
 from tillroll.session import new_run_folder
 from tillroll.sources import exports, facts, landing
-from tillroll.streaming import aggregates
+from tillroll.streaming import aggregates, top_products
 from tillroll.tables import load_table
 
 
@@ -433,3 +435,30 @@ def dedupe_fact_order_items(spark, folder):
 
 def products_bought_together(spark, folder):
     return baskets.products_bought_together(_items(spark, folder))
+
+
+def monthly_revenue_as_known(spark, folder):
+    return loads.monthly_revenue_as_known(load_table(spark, folder, "order_loads"))
+
+
+def predict_customer_churn(spark, folder):
+    return churn_risk.predict_customer_churn(_orders(spark, folder))
+
+
+def repeat_purchase_curve(spark, folder):
+    return customers.repeat_purchase_curve(_orders(spark, folder))
+
+
+def monitor_value_shifts(spark, folder):
+    return shifts.monitor_value_shifts(_orders(spark, folder), _items(spark, folder))
+
+
+def ingest_inferred_facts(spark, folder):
+    root = new_run_folder(spark, "inferred")
+    return open_schema.ingest_inferred_facts(spark, _files(spark, folder), f"{root}/fact_orders", f"{root}/fact_order_items")
+
+
+def stream_top_products(spark, folder):
+    root = new_run_folder(spark, "stream-top-products")
+    top_products.start_top_products(_item_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    return top_products.read_top_products(spark, f"{root}/out")

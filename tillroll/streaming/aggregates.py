@@ -29,7 +29,8 @@ def fact_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Appended Parquet files of a fact table under ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema)
+    # Files copied in late keep their old times; by default those over a week old are passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
