@@ -26,6 +26,8 @@ from tillroll.llm.common import slices, stored
 # Terms in a thousandth to a fifth of all texts.  The lower share bounds the lexicon for any
 # corpus: it has at most 1000 times as many terms as a text has distinct terms on average.
 LEAST_SHARE, MOST_SHARE = 1 / 1000, 1 / 5
+# Terms are first counted by so many hash values, to leave out the many rare ones early.
+TERM_BUCKETS = 1 << 20
 SUBSETS = 10
 CAUGHT = 2
 _P = np.uint64(0x9E3779B97F4A7C15)
@@ -72,10 +74,16 @@ def likeness(a: frozenset[str], b: frozenset[str]) -> float:
 
 
 def lexicon_of(docs: DataFrame) -> Lexicon:
-    """The lexicon of a corpus, from the document frequencies of all terms in all texts."""
+    """The lexicon of a corpus, from the document frequencies of all terms in all texts.
+
+    A bucket counts at least as many texts as each of its terms, so terms in buckets
+    below the band can go before they are shuffled.  The buckets left are at most a
+    thousand times as many as a text has distinct terms, and are sent to all tasks."""
     total = docs.count()
-    terms = docs.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
-    counted = terms.groupBy("term").count().filter(F.col("count").between(total * LEAST_SHARE, total * MOST_SHARE))
+    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("bucket")
+    terms = docs.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term")).select("term", bucket)
+    filled = terms.groupBy("bucket").count().filter(F.col("count") >= total * LEAST_SHARE).select("bucket")
+    counted = terms.join(F.broadcast(filled), "bucket").groupBy("term").count().filter(F.col("count").between(total * LEAST_SHARE, total * MOST_SHARE))
     return Lexicon([r["term"] for r in counted.select("term").filter("term <> ''").collect()])
 
 
