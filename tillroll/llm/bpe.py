@@ -52,9 +52,6 @@ class MergeTransducer:
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.neighbours: dict[int, bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         start = ((None, b"", ()),)
         self.numbers = {start: 0}
         self.states = [start]
@@ -103,24 +100,30 @@ class MergeTransducer:
             self.neighbours[pair] = known
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _read(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """The guesses left after a byte, and the tokens that all of them agree on."""
         guesses, read = [], BYTES[byte]
-        beginnings, ranks = self.beginnings, self.ranks
-        for last, begun, held in self.states[state]:
+        beginnings, ranks, neighbours = self.beginnings, self.ranks, self.neighbours
+        for last, begun, held in state:
             grown = begun + read
             if grown in beginnings:
                 guesses.append((last, grown, held))
             token = ranks.get(grown)
-            if token is not None and self.may_follow(last, token):
-                guesses.append((token, b"", (*held, token)))
+            if token is not None:
+                fits = neighbours.get(token if last is None else last + 1 << 32 | token)
+                if self.may_follow(last, token) if fits is None else fits:
+                    guesses.append((token, b"", (*held, token)))
         emitted = guesses[0][2]
         if emitted:
             for _, _, held in guesses:
                 while emitted != held[:len(emitted)]:
                     emitted = emitted[:-1]
-        if emitted:
-            guesses = [(last, begun, held[len(emitted):]) for last, begun, held in guesses]
-        target = tuple(guesses)
+            if emitted:
+                guesses = [(last, begun, held[len(emitted):]) for last, begun, held in guesses]
+        return tuple(guesses), emitted
+
+    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        target, emitted = self._read(self.states[state], byte)
         number = self.numbers.get(target)
         if number is None:
             number = self.numbers[target] = len(self.states)
@@ -129,23 +132,24 @@ class MergeTransducer:
         return step
 
     def encode(self, data: bytes) -> list[int]:
-        if len(self.steps) >= self.memory:
-            self._forget()
         state, out, steps = 0, [], self.steps
-        for byte in data:
+        for at, byte in enumerate(data):
             step = steps.get(state << 8 | byte)
             if step is None:
-                if len(steps) >= 2 * self.memory:  # a very long piece: keep the open guesses only
-                    here = self.states[state]
-                    self._forget()
-                    state, steps = len(self.states), self.steps
-                    self.numbers[here] = state
-                    self.states.append(here)
+                if len(steps) >= self.memory:  # what was common is built by now; the rest goes on without new states
+                    return out + self._encode_rest(self.states[state], data[at:])
                 step = self._step(state, byte)
             state, emitted = step
             if emitted:
                 out.extend(emitted)
-        out.extend(next(held for _, begun, held in self.states[state] if not begun))
+        return out + self._encode_rest(self.states[state], b"")
+
+    def _encode_rest(self, state: tuple, data: bytes) -> list[int]:
+        out: list[int] = []
+        for byte in data:
+            state, emitted = self._read(state, byte)
+            out.extend(emitted)
+        out.extend(next(held for _, begun, held in state if not begun))
         return out
 
 
