@@ -75,3 +75,9 @@ def test_appended_months_show_in_registered_tables_and_managed_tables_are_safe(s
         facts.register_fact_tables(spark, {"managed_numbers": (f"{scratch}/orders", FACT_ORDERS)})
     assert spark.table("managed_numbers").count() == 3
     spark.sql("DROP TABLE managed_numbers")
+
+
+def test_mean_unit_price_does_not_depend_on_the_order_of_rows(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/fact_order_items.parquet")
+    results = [sorted(map(tuple, sales.category_sales_monthly(items.orderBy(F.rand(seed)).repartition(seed)).collect()), key=str) for seed in (3, 7)]
+    assert results[0] == results[1]
