@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    audits, baskets, churn_risk, customers, dashboard, documents, flatten, loads, quality, sales, shifts, staging,
+    audits, baskets, churn_risk, customers, dashboard, demand, documents, flatten, loads, quality, sales, shifts, staging,
 )
 from tillroll.plans import ingest, marts, open_schema, refresh
 from tillroll.schemas import FACT_ORDER_ITEMS, FACT_ORDERS
@@ -445,6 +445,10 @@ def predict_customer_churn(spark, folder):
     return churn_risk.predict_customer_churn(_orders(spark, folder))
 
 
+def forecast_product_demand(spark, folder):
+    return demand.forecast_product_demand(_items(spark, folder), _orders(spark, folder))
+
+
 def repeat_purchase_curve(spark, folder):
     return customers.repeat_purchase_curve(_orders(spark, folder))
 
