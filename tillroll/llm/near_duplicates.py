@@ -9,6 +9,10 @@ signature and linked to their neighbour and to the first text, never all with
 all.  Linked pairs are aligned word by word within a band around the diagonal;
 those that hold are joined into groups.
 
+Neighbours can both be copies of one text and yet differ too much from each other.  So
+texts that share a bucket with a larger group, but are not in it, are then aligned
+with the group's centre there, the text that was found alike most reliably, until no link is added.
+
 Exact copies are handled once: everything runs over distinct texts.
 """
 
@@ -194,6 +198,49 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(similar))
 
 
+def _similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b) of text keys whose texts align."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "linked-texts")
+    found = texts.join(sized_for_join(needed), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    return (pairs.join(found.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(found.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(_align, "a binary, b binary"))
+
+
+def _untried_pairs(crowded: DataFrame, signatures: DataFrame, groups: DataFrame, links: DataFrame, tried: DataFrame) -> DataFrame:
+    """Pairs of a text and the centre of the largest group in one of its buckets, where it is in another group or in none."""
+    compared = tried.withColumn("alike", F.lit(0)).union(links.withColumn("alike", F.lit(1)))
+    # An original is like all its copies; a copy that was compared more often can have more links, but fails more often too.
+    success = (F.sum("alike") / (F.sum(1 - F.col("alike")) + 2)).alias("success")
+    central = compared.select(F.explode(F.array("a", "b")).alias("text_key"), "alike").groupBy("text_key").agg(success)
+    known = groups.withColumnRenamed("node", "text_key").join(central, "text_key", "left")
+    placed = crowded.join(known, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    # Summed up by bucket and group first, so that a bucket of any size is small before one group is chosen.
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max_by("text_key", F.struct("success", "text_key")).alias("centre"))
+    largest = parts.groupBy("bucket").agg(F.max_by(F.struct(F.col("root").alias("largest"), "centre"), F.struct("n", "root")).alias("g")).select("bucket", "g.*")
+    met = placed.join(largest, "bucket").filter("root <> largest").select("text_key", "centre").distinct()
+    signed = met.join(signatures, "text_key").join(signatures.select(F.col("text_key").alias("centre"), F.col("signature").alias("other")), "centre")
+    agreeing = " + ".join(f"int(substring(signature, {i}, 2) = substring(other, {i}, 2))" for i in range(1, 2 * SKETCHES, 2))
+    pairs = signed.filter(f"{agreeing} >= {AGREEING}").select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b"))
+    return pairs.distinct().join(tried, ["a", "b"], "left_anti")
+
+
+def _join_left_out(texts: DataFrame, rows: DataFrame, signatures: DataFrame, tried: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, root) of the groups that ``links`` make, after texts left out were compared with the centres of groups."""
+    groups = connected_groups(links)
+    # Both texts of a bucket of two have been compared.
+    many = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 2").select("bucket"), "crowded-buckets")
+    crowded = stored(rows.join(sized_for_join(many), "bucket"), "crowded-texts")
+    signatures = stored(signatures.join(crowded.select("text_key").distinct(), "text_key"), "signatures")
+    while True:
+        pairs = stored(_untried_pairs(crowded, signatures, groups, links, tried), "pairs")
+        added = stored(_similar_pairs(texts, pairs), "similar-pairs")
+        if added.isEmpty():
+            return groups
+        tried, links = tried.union(pairs), links.union(added)
+        groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(added))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, text_key, group_key, group_id and group_rows.
 
@@ -218,12 +265,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     across = heads.join(heads.groupBy("bucket").agg(F.min("a").alias("first")), "bucket").filter("a <> first")
     pairs = stored(linked.filter("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .union(across.select("first", "a")).distinct(), "pairs")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "linked-texts")
-    found = texts.join(sized_for_join(needed), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    similar = (pairs.join(found.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-               .join(found.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
-               .mapInArrow(_align, "a binary, b binary"))
-    groups = connected_groups(similar)
+    links = stored(_similar_pairs(texts, pairs), "similar-pairs")
+    groups = _join_left_out(texts, rows.select("bucket", "text_key"), distinct.select("text_key", "signature"), pairs, links)
     keys = sketches.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     joined = keys.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     joined = stored(joined, "groups")
