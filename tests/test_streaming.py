@@ -113,6 +113,20 @@ def test_landing_stream_restart(spark, tmp_path):
     assert flatten.build_fact_orders(docs).count() == len(stored)
 
 
+def test_the_landing_folder_is_listed_for_empty_files_once_a_run(spark, tmp_path, monkeypatch):
+    # Files made up for the test.
+    landing_dir, status_path, listed = str(tmp_path / "landing"), str(tmp_path / "status"), []
+    empty_files = landing.empty_files
+    monkeypatch.setattr(landing, "empty_files", lambda *args: listed.append(args) or empty_files(*args))
+    for run in range(2):
+        for i in range(3):
+            write_landing(landing_dir, f"{run}_{i}.json", "[]" if i else "", 1_710_000_000 + 10 * run + i)
+        file_streams.stream_file_status(spark, landing_dir, status_path, str(tmp_path / "ck"), max_files_per_trigger=1)
+        assert len(listed) == run + 1
+    found = sorted((r.file_path, r.status) for r in file_streams.read_file_status(spark, status_path).collect())
+    assert found == [(f"shop/{run}_{i}.json", "no_orders" if i else "malformed") for run in range(2) for i in range(3)]
+
+
 def test_stream_adds_to_stored_rows_once(spark, sf001, tmp_path):
     stored = spark.read.parquet(f"{sf001}/fact_orders.parquet").select(*FACT_ORDERS.fieldNames())
     orders_path, items_path, landing_dir = (str(tmp_path / n) for n in ("orders", "items", "landing"))
