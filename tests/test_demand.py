@@ -44,3 +44,11 @@ def test_few_rows(spark):
     assert {(r.product_id, r.order_yyyymm, r.expected_units, r.sold_units) for r in one} == {("a", 202501, 6.0, None), ("b", 202501, 0.0, None)}
     two = demand.forecast_product_demand(frame([row("a", 2024, 11, 6), row("b", 2024, 12, 3)]), orders).collect()
     assert {(r.product_id, r.order_yyyymm, r.sold_units) for r in two} == {("a", 202412, 0), ("a", 202501, None), ("b", 202501, None)}
+
+
+def test_forecasts_read_the_facts_before_they_are_collected(spark, tmp_path):
+    """Stored monthly units stand between the facts and the many steps that read them."""
+    spark.createDataFrame([("o", "p", 2.0, 2024, m) for m in (1, 2, 3)], "order_id string, product_id string, quantity double, order_year int, order_month int").write.parquet(f"{tmp_path}/items")
+    spark.createDataFrame([("o", 2024, 1)], "order_id string, order_year int, order_month int").write.parquet(f"{tmp_path}/orders")
+    found = demand.forecast_product_demand(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("items", "orders")))
+    assert found.inputFiles() == [] and found.count() == 2

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.loads import dedupe_fact_order_items
+from tillroll.session import reliable_checkpoint
 
 HISTORY = 12  # months looked back
 MEASURES = ("one", "last_month", "last_quarter", "last_year")
@@ -76,9 +77,11 @@ def forecast_product_demand(fact_order_items: DataFrame, fact_orders: DataFrame)
     if last is None:
         last = 0
     before = lambda rows: rows.where(_month_index() < last)
-    units = monthly_units(fact_order_items, fact_orders)
+    # Both are stored, as fitting and forecasting read them several times and repeated loads are costly to find.
+    units = reliable_checkpoint(monthly_units(fact_order_items, fact_orders))
+    earlier = reliable_checkpoint(monthly_units(before(fact_order_items), before(fact_orders)))
     sold = units.where(F.col("month") == last).select("product_id", F.col("units").alias("sold_units"))
-    checked = forecast_month(monthly_units(before(fact_order_items), before(fact_orders)), last).join(sold, "product_id", "left")
+    checked = forecast_month(earlier, last).join(sold, "product_id", "left")
     checked = checked.withColumn("sold_units", F.coalesce("sold_units", F.lit(0)).cast("bigint"))
     coming = forecast_month(units, last + 1).withColumn("sold_units", F.lit(None).cast("bigint"))
     label = lambda month: F.lit(month // 12 * 100 + month % 12 + 1).cast("int").alias("order_yyyymm")
