@@ -96,3 +96,13 @@ def test_a_stopped_merge_is_repeated_without_loss(tables, monkeypatch, moment):
     monkeypatch.setattr(corrections, "_publish", publish)
     tables.merge(SECOND, "second")
     check_merged(tables)
+
+
+def test_rows_are_rearranged_by_month_once_a_merge(spark, tmp_path, monkeypatch):
+    tables, hints = Tables(spark, str(tmp_path)), []
+    kind = type(spark.range(1))
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda rows, name, *args: hints.append(name) or hint(rows, name, *args))
+    tables.merge(FIRST, "first")
+    assert hints.count("rebalance") == 2  # orders and items
+    assert len(tables.orders()) == len(FIRST)

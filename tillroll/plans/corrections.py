@@ -85,7 +85,7 @@ def _publish(spark: SparkSession, name: str, path: str, copy: str) -> None:
     """Overwrites the changed months of one table from the copy; doing so again gives the same."""
     months = spark.read.parquet(f"{copy}/months").where(F.col("name") == name).collect()
     if any(r["filled"] for r in months):
-        _write(spark.read.parquet(f"{copy}/{name}"), path, "overwrite")
+        _write(spark.read.parquet(f"{copy}/{name}"), path, "overwrite", by_month=True)
     for month in (r["month"] for r in months if not r["filled"]):
         # All orders of this month moved to others: it keeps a file without rows.
         empty = spark.read.parquet(path).drop(*MONTH).limit(0)

@@ -35,11 +35,11 @@ def partition_counts(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(counts)
 
 
-def _store(df: DataFrame, path: str, mode: str, replaces: str = "dynamic") -> None:
+def _store(df: DataFrame, path: str, mode: str, replaces: str = "dynamic", by_month: bool = False) -> None:
+    """``by_month`` says that the rows come from files of one month each, so they need not be moved."""
+    rows = df.withColumn("order_year", F.col("order_year").cast("int")).withColumn("order_month", F.col("order_month").cast("int"))
     (
-        df.withColumn("order_year", F.col("order_year").cast("int"))
-        .withColumn("order_month", F.col("order_month").cast("int"))
-        .hint("rebalance", *MONTH)
+        (rows if by_month else rows.hint("rebalance", *MONTH))
         .write.mode(mode)
         .option("partitionOverwriteMode", replaces)
         .partitionBy(*MONTH)
@@ -52,8 +52,8 @@ def _refresh_registered(spark: SparkSession, path: str) -> None:
     refresh_fact_tables(spark, [name for name in names if spark.catalog.tableExists(name)])
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    _store(df, path, mode)
+def _write(df: DataFrame, path: str, mode: str, by_month: bool = False) -> None:
+    _store(df, path, mode, by_month=by_month)
     _refresh_registered(df.sparkSession, path)
 
 
